@@ -19,8 +19,8 @@ from salesyard.functions import (
 from salesyard.sources.feed import valid_documents
 
 
-def orders_from_documents(docs: DataFrame, loaded_at=None) -> DataFrame:
-    """One orders row per valid document (columns of the orders table)."""
+def orders_from_documents(docs: DataFrame, loaded_at=None, carry=()) -> DataFrame:
+    """One orders row per valid document (columns of the orders table, then ``carry``)."""
     submitted = parse_instant(F.col("doc.submittedAt"))
     ship = "doc.shippingAddress"
     return docs.select(
@@ -36,6 +36,7 @@ def orders_from_documents(docs: DataFrame, loaded_at=None) -> DataFrame:
         utc_month_key(submitted).alias("submitted_yyyy_mm"),
         F.col("file_name").alias("ingest_file_name"),
         (loaded_at if loaded_at is not None else F.current_timestamp()).cast("timestamp").alias("ingested_at"),
+        *carry,
     )
 
 

@@ -174,7 +174,8 @@ ADJUSTMENT_RANGES = (
 def month_keys(spark: SparkSession, first: str, last: str) -> DataFrame:
     """Every ``yyyy-MM`` from first to last inclusive."""
     seq = F.sequence(F.to_date(F.lit(first), "yyyy-MM"), F.to_date(F.lit(last), "yyyy-MM"), F.expr("interval 1 month"))
-    return spark.range(1).select(F.date_format(F.explode(seq), "yyyy-MM").alias("month"))
+    days = spark.range(1).select(F.explode(seq).alias("day"))
+    return days.select(F.date_format("day", "yyyy-MM").alias("month"))
 
 
 def check_partitions(df: DataFrame, column: str, first: str, last: str) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from salesyard.schemas import FIXED_WIDTH_LAYOUT, ORDER_FIELDS
 
-# A comma field: either double-quoted (inner quotes doubled) or anything up to the next comma.
-_COMMA_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A separator and the field after it: double-quoted (inner quotes doubled) or anything up
+# to the next comma. Records are prefixed with a comma, so every match consumes one
+# separator and an empty field can never be an empty match.
+_COMMA_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,9 +70,7 @@ def split_comma_delimited(lines: DataFrame, keep=("line_id",), null_text: str =
     A field that is exactly ``null`` is NULL; everything else is kept verbatim.
     """
     record = F.col("record")
-    parts = F.when(record == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(record, F.lit(_COMMA_FIELD), 1)
-    )
+    parts = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_FIELD), 1)
     cols = []
     for raw, name in zip(_positional(parts), ORDER_FIELDS):
         cols.append(F.when(raw != null_text, unquote(raw)).alias(name))
