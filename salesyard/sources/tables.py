@@ -74,7 +74,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{table}`")
 
     def save(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Create or replace a managed table with exactly these rows."""
