@@ -50,10 +50,14 @@ def _positional(parts: Column, names=ORDER_FIELDS) -> list[Column]:
 
 
 def split_tab_delimited(lines: DataFrame, keep=("line_id",), null_text: str = "null") -> DataFrame:
-    """Split records on every tab (no quoting); a field that is exactly ``null`` is NULL."""
-    parts = F.split(F.col("record"), "\t", -1)
-    cols = [F.when(c != null_text, c).alias(name) for c, name in zip(_positional(parts), ORDER_FIELDS)]
-    return lines.select(*keep, *cols)
+    """Split records on every tab (no quoting); a field that is exactly ``null`` is NULL.
+
+    The split array is its own column, so the record is split once per row; Spark
+    does not inline a non-trivial expression into each of the 19 fields.
+    """
+    split = lines.select(*keep, F.split(F.col("record"), "\t", -1).alias("_parts"))
+    cols = [F.when(c != null_text, c).alias(name) for c, name in zip(_positional(F.col("_parts")), ORDER_FIELDS)]
+    return split.select(*keep, *cols)
 
 
 def unquote(c: Column) -> Column:
@@ -71,7 +75,8 @@ def split_comma_delimited(lines: DataFrame, keep=("line_id",), null_text: str =
     """
     record = F.col("record")
     parts = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_FIELD), 1)
+    split = lines.select(*keep, parts.alias("_parts"))
     cols = []
-    for raw, name in zip(_positional(parts), ORDER_FIELDS):
+    for raw, name in zip(_positional(F.col("_parts")), ORDER_FIELDS):
         cols.append(F.when(raw != null_text, unquote(raw)).alias(name))
-    return lines.select(*keep, *cols)
+    return split.select(*keep, *cols)
