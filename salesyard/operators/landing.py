@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions import clean_text
+from salesyard.functions.once import project_once
 from salesyard.schemas import BATCHED_ORDERS, FIXED_WIDTH_RECORD_LENGTH, ORDER_FIELDS
 from salesyard.sources.exports import (
     cut_fixed_width,
@@ -59,11 +60,8 @@ def land(lines: DataFrame, fmt: ExportFormat, loaded_at: Column | None = None) -
     """
     raw = raw_fields(lines, fmt, keep=("file_name",))
     when = loaded_at if loaded_at is not None else F.current_timestamp()
-    return raw.select(
-        *clean_fields(raw),
-        F.col("file_name").alias("ingest_file_name"),
-        when.cast("timestamp").alias("ingested_at"),
-    )
+    cleaned = project_once(raw, [*clean_fields(raw), F.col("file_name").alias("ingest_file_name")])
+    return cleaned.withColumn("ingested_at", when.cast("timestamp"))
 
 
 def land_all(lines_by_table: dict[str, DataFrame], loaded_at: Column | None = None) -> DataFrame:

@@ -1,0 +1,106 @@
+"""General DataFrame operators the pipeline is assembled from.
+
+Thin, composable wrappers over single Spark operations, so that a data team can
+build a new load from the same vocabulary: projections, renames, typed casts,
+struct flattening, lineage, filters, aggregates, ordering and unions. None of them
+collects or loops over data on the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] | None = None) -> DataFrame:
+    """Keep the named columns (in that order), or remove the named ones."""
+    if keep is not None:
+        df = df.select(*keep)
+    if drop:
+        df = df.drop(*drop)
+    return df
+
+
+def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
+    """Rename by mapping (old -> new) or by position (a full list of new names)."""
+    if isinstance(names, Mapping):
+        return df.withColumnsRenamed(dict(names))
+    return df.toDF(*names)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
+    """Convert columns with ``try_cast``: a value that does not convert becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def flatten_structs(df: DataFrame, separator: str = "_") -> DataFrame:
+    """Lift every nested struct field to a top-level column named ``parent_child``."""
+
+    def leaves(schema: T.StructType, prefix: list[str]):
+        for f in schema.fields:
+            path = prefix + [f.name]
+            if isinstance(f.dataType, T.StructType):
+                yield from leaves(f.dataType, path)
+            else:
+                yield path
+
+    cols = [F.col(".".join(f"`{p}`" for p in path)).alias(separator.join(path)) for path in leaves(df.schema, [])]
+    return df.select(*cols)
+
+
+def add_lineage(df: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """Add the source file (``ingest_file_name``) and load time (``ingested_at``) of a file scan.
+
+    Must be applied straight after the scan, where ``_metadata`` is still available;
+    works for batch and streaming file sources.
+    """
+    when = loaded_at if loaded_at is not None else F.current_timestamp()
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("ingest_file_name"),
+        when.cast("timestamp").alias("ingested_at"),
+    )
+
+
+def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows missing a value in any of the columns."""
+    return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
+
+
+def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
+    """Keep rows equal to every given value (case-sensitive; NULL never matches)."""
+    return df.filter(reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in conditions.items()]))
+
+
+def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Row count per group, NULL keys forming their own group."""
+    return df.groupBy(*keys).count()
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
+    """Sum of ``value`` per group."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(alias or f"sum({value})"))
+
+
+def summarize(df: DataFrame, column: str) -> DataFrame:
+    """Average, minimum and maximum of a column; always one row (NULLs when empty)."""
+    return df.agg(F.avg(column).alias(f"avg({column})"), F.min(column).alias(f"min({column})"), F.max(column).alias(f"max({column})"))
+
+
+def sort_desc(df: DataFrame, by: str, ties: Sequence[str] = ()) -> DataFrame:
+    """Global sort, largest first, ties broken by the given columns ascending."""
+    return df.orderBy(F.desc(by), *[F.asc(t) for t in ties])
+
+
+def top_k(df: DataFrame, by: str, ties: Sequence[str] = (), k: int = 1) -> DataFrame:
+    """The k rows with the largest ``by``; exactly k even on ties. Plans as a top-k, not a full sort."""
+    return sort_desc(df, by, ties).limit(k)
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -15,8 +15,6 @@ stored rows. Streamed rows equal the feed converted in batch, so reports over
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +51,8 @@ from salesyard.sources.exports import read_export_lines
 from salesyard.sources.tables import Warehouse, publish_view
 
 EXPORT_TABLES = tuple(e.table for e in EXPORTS)
+# The stage sizes a manifest states, in load order.
+ROW_COUNT_NAMES = ("batch_2017", "batch_2018", "batch_2019", "sales_reps", "orders", "line_items", "products", "stream")
 
 
 # ---------------------------------------------------------------- inputs
@@ -502,7 +502,21 @@ def check_row_counts(spark: SparkSession, input_dir: str, expected: Mapping[str,
     observed = cumulative
     for name, df in counts:
         observed = observed.unionByName(df.agg(F.count(F.lit(1)).alias("observed")).select(F.lit(name).alias("column"), "observed"))
-    return quality.row_count_results(observed, expected or manifest(spark, input_dir))
+    wanted = expected or manifest(spark, input_dir)
+    return quality.row_count_results(observed, {k: wanted[k] for k in ROW_COUNT_NAMES if k in wanted})
+
+
+def delivered_manifest(spark: SparkSession, input_dir: str) -> dict[str, int] | None:
+    """The one-record ``manifest.json`` delivered beside the inputs, if there is one."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        record = spark.read.option("multiLine", "true").json(f"{input_dir.rstrip('/')}/manifest.json").first()
+    except AnalysisException:
+        return None
+    if record is None:
+        return None
+    return {k: int(v) for k, v in record.asDict().items() if v is not None and not k.startswith("_")}
 
 
 def manifest(spark: SparkSession, input_dir: str) -> dict[str, int]:
@@ -512,10 +526,9 @@ def manifest(spark: SparkSession, input_dir: str) -> dict[str, int]:
     raw record combinations for orders and reps, catalogue elements with a ``usd``
     amount, and feed payloads that are JSON objects.
     """
-    path = os.path.join(input_dir, "manifest.json")
-    if os.path.exists(path):
-        with open(path) as fh:
-            return {k: int(v) for k, v in json.load(fh).items()}
+    delivered = delivered_manifest(spark, input_dir)
+    if delivered is not None:
+        return delivered
     counts: dict[str, int] = {}
     running = 0
     for e, key in zip(EXPORTS, ("batch_2017", "batch_2018", "batch_2019")):

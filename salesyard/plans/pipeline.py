@@ -103,19 +103,34 @@ class BatchLoad:
             # Rebalance by month so each month is written by few tasks; AQE splits a
             # large month into several, so no month lands whole on one task.
             orders = orders.hint("rebalance", "submitted_yyyy_mm")
-            self.wh.save(orders, "orders", PARTITIONING["orders"])
+            self.save_batch_rows(orders, "orders")
             items = extract_line_items(landed).withColumn(LOAD_ID, F.lit(BATCH_LOAD))
-            self.wh.save(items, "line_items", PARTITIONING["line_items"])
+            self.save_batch_rows(items, "line_items")
             self.check_extracts()
         finally:
             self.wh.uncache(LANDING)
 
+    def save_batch_rows(self, rows: DataFrame, table: str) -> None:
+        """Write a fact's batch rows, keeping rows that streams appended under other loads.
+
+        The first run creates the table; a rerun replaces the ``batch`` partitions only.
+        """
+        if self.wh.exists(table):
+            self.wh.replace_partitions(rows, table)
+        else:
+            self.wh.save(rows, table, PARTITIONING[table])
+
     def check_extracts(self) -> None:
         counts = {
             r["table_name"]: r["row_count"]
             for r in self.wh.row_counts([LANDING, "sales_reps", "orders", "line_items"]).collect()
         }
         problems = []
+        batch = {
+            t: self.wh.table(t, keep_load_id=True).filter(F.col(LOAD_ID) == BATCH_LOAD).count()
+            for t in ("orders", "line_items")
+        }
+        counts.update(batch)
         if counts["line_items"] != counts[LANDING]:
             problems.append(f"line_items has {counts['line_items']} rows, landing {counts[LANDING]}")
         for t in ("orders", "sales_reps"):

@@ -74,7 +74,11 @@ def split_comma_delimited(lines: DataFrame, keep=("line_id",), null_text: str =
     A field that is exactly ``null`` is NULL; everything else is kept verbatim.
     """
     record = F.col("record")
-    parts = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_FIELD), 1)
+    # Only records holding a double quote need the quote-aware pattern; the rest split
+    # on every comma, which is far cheaper. The optimizer may copy this expression into
+    # filters it pushes below the projection, so it is kept cheap.
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_FIELD), 1)
+    parts = F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
     split = lines.select(*keep, parts.alias("_parts"))
     cols = []
     for raw, name in zip(_positional(F.col("_parts")), ORDER_FIELDS):

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesyard.functions.once import project_once
 from salesyard.schemas import FEED_DOCUMENT, FEED_FILES
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -52,11 +53,15 @@ def stream_feed_json_files(spark: SparkSession, path: str, files_per_trigger: in
 
 
 def parse_documents(feed: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed document) and ``valid`` (payload is a JSON object)."""
-    doc = F.from_json(F.col("payload"), FEED_DOCUMENT, _JSON_OPTIONS)
-    return feed.withColumn("doc", doc).withColumn(
-        "valid", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
-    )
+    """Add ``doc`` (the parsed document) and ``valid`` (payload is a JSON object).
+
+    Each payload is parsed once, even when later filters test many of its fields.
+    """
+    doc = F.from_json(F.col("payload"), FEED_DOCUMENT, _JSON_OPTIONS).alias("doc")
+    parsed = project_once(feed, [*feed.columns, doc])
+    # The parser stops after the first object; a single object must also end the payload.
+    whole = F.regexp_replace(F.col("payload"), r"\s+$", "").endswith("}")
+    return parsed.withColumn("valid", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & whole)
 
 
 def valid_documents(feed: DataFrame) -> DataFrame:

@@ -135,3 +135,26 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose an answer to SQL under ``name`` and return it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Create or replace a path-addressed Parquet dataset."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a path-addressed Parquet dataset."""
+    return spark.read.parquet(path)
+
+
+def cache_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a temporary view and cache it for the readers that share it.
+
+    Callers release it with ``spark.catalog.uncacheTable(name)`` when done.
+    """
+    df.createOrReplaceTempView(name)
+    df.sparkSession.catalog.cacheTable(name)
+    return df.sparkSession.table(name)

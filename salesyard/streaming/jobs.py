@@ -68,9 +68,19 @@ def audit_triggers(spark: SparkSession, input_dir: str, feed_path: str) -> DataF
     return S.audit_triggers(wh, "orders")
 
 
-def full_load(spark: SparkSession, input_dir: str, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> Warehouse:
-    """The batch load, then both feed streams until the feed is drained."""
-    wh = _warehouse(spark, "full_load")
+def full_load(
+    spark: SparkSession,
+    input_dir: str,
+    feed_path: str,
+    files_per_trigger: int = FEED_FILES_PER_TRIGGER,
+    warehouse: Warehouse | None = None,
+) -> Warehouse:
+    """The batch load, then both feed streams until the feed is drained.
+
+    Given an existing warehouse, a rerun replaces the batch rows and the streams resume
+    from their checkpoints, so the same feed adds nothing a second time.
+    """
+    wh = warehouse or _warehouse(spark, "full_load")
     load = BatchLoad(spark, wh)
     load.run(batch_jobs.all_export_lines(spark, input_dir), batch_jobs.catalog_elements(spark, input_dir))
     # Streams start only once the batch tables exist.

@@ -1,0 +1,42 @@
+from pyspark.sql import functions as F
+
+from salesyard.operators import relational as R
+from salesyard.operators.diff import diff_keyed
+
+
+def test_projection_rename_cast_flatten(spark):
+    df = spark.createDataFrame([("1", "x", ("a", ("b",)))], "q string, n string, s struct<p:string, t:struct<u:string>>")
+    assert R.select_columns(df, keep=["n", "q"]).columns == ["n", "q"]
+    assert R.select_columns(df, drop=["s"]).columns == ["q", "n"]
+    assert R.rename_columns(df, {"q": "quantity"}).columns[0] == "quantity"
+    assert R.rename_columns(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    assert R.cast_columns(df, {"q": "int", "n": "int"}).select("q", "n").first() == (1, None)
+    flat = R.flatten_structs(df)
+    assert flat.columns == ["q", "n", "s_p", "s_t_u"] and flat.first()["s_t_u"] == "b"
+
+
+def test_filters_and_aggregates(spark):
+    df = spark.createDataFrame([("green", "NC", 3), ("Green", "NC", 4), ("green", None, 5), (None, "NC", None)], "c string, s string, v int")
+    assert R.filter_equals(df, {"c": "green", "s": "NC"}).count() == 1
+    assert R.require_not_null(df, ["c", "s"]).count() == 2
+    counts = {r["c"]: r["count"] for r in R.count_by(df, ["c"]).collect()}
+    assert counts == {"green": 2, "Green": 1, None: 1}
+    assert {r["c"]: r["sum(v)"] for r in R.sum_by(df, ["c"], "v").collect()}["green"] == 8
+    empty = R.summarize(df.filter(F.lit(False)), "v").collect()
+    assert len(empty) == 1 and empty[0][0] is None
+    assert R.top_k(df, "v", ties=["c"], k=1).first()["v"] == 5
+    assert R.union_batches(df, df, df).count() == 12
+
+
+def test_lineage_from_file_scan(spark, scratch):
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/a")
+    row = R.add_lineage(spark.read.parquet(f"{scratch}/a")).first()
+    assert row["ingest_file_name"].endswith(".parquet") and row["ingested_at"] is not None
+
+
+def test_keyed_diff_with_tolerance(spark):
+    schema = "k string, v double, t string"
+    actual = spark.createDataFrame([("a", 1.0, "x"), ("b", 2.0, "y"), ("c", 3.0, "z")], schema)
+    expected = spark.createDataFrame([("a", 1.005, "x"), ("b", 2.5, "y"), ("d", 4.0, "w")], schema)
+    got = {r["k"]: (r["side"], r["columns"]) for r in diff_keyed(actual, expected, ["k"]).collect()}
+    assert got == {"b": ("changed", ["v"]), "c": ("unexpected", []), "d": ("missing", [])}

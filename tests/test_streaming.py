@@ -150,3 +150,17 @@ def test_running_aggregates_match_batch(spark, tiny, scratch):
         cols, want = duckdb_rows(tiny, reference_sql.BY_QUERY[name])
         assert got.columns == cols, name
         assert differences([tuple(r) for r in got.collect()], want) == [], name
+
+
+def test_full_load_rerun_over_same_checkpoints_adds_nothing(spark, tiny, warehouse, scratch):
+    from salesyard.streaming import jobs as stream_jobs
+
+    folder = os.path.join(scratch, "tinyfeed")
+    spark.read.parquet(f"{tiny}/order_feed.parquet").write.option("maxRecordsPerFile", 5).parquet(folder)
+    wh = stream_jobs.full_load(spark, tiny, folder, files_per_trigger=3, warehouse=warehouse)
+    first = {r["table_name"]: r["row_count"] for r in wh.row_counts(["orders", "line_items", "batched_orders"]).collect()}
+    stream_jobs.full_load(spark, tiny, folder, files_per_trigger=3, warehouse=warehouse)
+    warehouse.refresh("orders")
+    warehouse.refresh("line_items")
+    again = {r["table_name"]: r["row_count"] for r in wh.row_counts(["orders", "line_items", "batched_orders"]).collect()}
+    assert again == first
