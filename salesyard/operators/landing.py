@@ -60,8 +60,8 @@ def land(lines: DataFrame, fmt: ExportFormat, loaded_at: Column | None = None) -
     """
     raw = raw_fields(lines, fmt, keep=("file_name",))
     when = loaded_at if loaded_at is not None else F.current_timestamp()
-    cleaned = project_once(raw, [*clean_fields(raw), F.col("file_name").alias("ingest_file_name")])
-    return cleaned.withColumn("ingested_at", when.cast("timestamp"))
+    cleaned = project_once(raw, [F.col("file_name").alias("ingest_file_name")], clean_fields(raw))
+    return cleaned.select(*ORDER_FIELDS, "ingest_file_name", when.cast("timestamp").alias("ingested_at"))
 
 
 def land_all(lines_by_table: dict[str, DataFrame], loaded_at: Column | None = None) -> DataFrame:

@@ -166,3 +166,19 @@ class BatchLoad:
 
     def table_sizes(self, tables: Sequence[str] = STAR_TABLES) -> DataFrame:
         return self.wh.row_counts(list(tables))
+
+
+def stored_star(warehouse: Warehouse):
+    """The four tables the business questions read, from a loaded warehouse.
+
+    Questions over stored tables scan columnar Parquet with pruning and partition
+    filters instead of re-parsing the delivered text.
+    """
+    from salesyard.plans.questions import Star
+
+    return Star(
+        orders=warehouse.table("orders"),
+        line_items=warehouse.table("line_items"),
+        sales_reps=warehouse.table("sales_reps"),
+        products=warehouse.table("products"),
+    )

@@ -31,7 +31,7 @@ def parse_product_elements(elements: DataFrame, keep=("element_id",)) -> DataFra
     color_adj, size_adj, usd. An absent attribute or element is NULL.
     """
     p = F.from_xml(F.col("xml"), CATALOG_ELEMENT, _XML_OPTIONS).alias("p")
-    return project_once(elements, [*keep, p]).select(
+    return project_once(elements, keep, [p]).select(
         *keep,
         F.col("p._product_id").alias("product_id"),
         F.col("p.color").alias("color"),

@@ -98,3 +98,27 @@ def test_identical_lines_are_both_kept(spark):
     landed = _landed(spark, [line, line])
     assert extract_line_items(landed).count() == 2
     assert dedup_ignoring(landed).count() == 1
+
+
+def test_questions_over_stored_tables_match_the_inputs(spark, tiny, warehouse):
+    from salesyard.plans import questions as Q
+    from salesyard.plans.pipeline import stored_star
+
+    BatchLoad(spark, warehouse).run(jobs.all_export_lines(spark, tiny), jobs.catalog_elements(spark, tiny))
+    stored = stored_star(warehouse)
+    direct = jobs.star(spark, tiny)
+    batch_only = Q.Star(
+        orders=extract_orders_only(spark, tiny),
+        line_items=extract_line_items(jobs.landed_rows(spark, tiny)),
+        sales_reps=direct.sales_reps,
+        products=direct.products,
+    )
+    got = sorted(map(tuple, Q.profit_by_rep(stored).collect()), key=repr)
+    want = sorted(map(tuple, Q.profit_by_rep(batch_only).collect()), key=repr)
+    assert got == want
+
+
+def extract_orders_only(spark, tiny):
+    from salesyard.operators.extract import extract_orders
+
+    return extract_orders(jobs.landed_rows(spark, tiny))

@@ -32,9 +32,16 @@ def test_star_questions_have_no_cartesian_products(spark, tiny):
 
 
 def test_question_filters_reach_the_scans(spark, tiny):
-    plan = _optimized(jobs.sold_price_stats(spark, tiny))
-    catalogue = [ln for ln in plan.split("\n") if "Filter" in ln and "from_xml" in ln]
-    assert catalogue, "the colour filter should sit on the catalogue side"
+    lines = _optimized(jobs.sold_price_stats(spark, tiny)).split("\n")
+
+    def depth(ln):
+        return len(ln) - len(ln.lstrip(" :+-"))
+
+    top_join = min(depth(ln) for ln in lines if "Join Inner" in ln)
+    colour = [ln for ln in lines if "Filter" in ln and "green" in ln]
+    state = [ln for ln in lines if "Filter" in ln and "NC" in ln]
+    assert colour and all(depth(ln) > top_join for ln in colour), "the colour filter runs before the joins"
+    assert state and all(depth(ln) > top_join for ln in state), "the state filter runs before the joins"
 
 
 def test_each_record_is_parsed_once(spark, tiny):
