@@ -9,15 +9,16 @@ shuffles.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions import clean_text
 from salesyard.functions.once import project_once
-from salesyard.schemas import BATCHED_ORDERS, FIXED_WIDTH_RECORD_LENGTH, ORDER_FIELDS
+from salesyard.schemas import FIXED_WIDTH_RECORD_LENGTH, ORDER_FIELDS
 from salesyard.sources.exports import (
     cut_fixed_width,
     data_lines,
@@ -67,14 +68,7 @@ def land(lines: DataFrame, fmt: ExportFormat, loaded_at: Column | None = None) -
 def land_all(lines_by_table: dict[str, DataFrame], loaded_at: Column | None = None) -> DataFrame:
     """Bag union of the landed rows of every export given, in load order."""
     parts = [land(lines_by_table[e.table], e, loaded_at) for e in EXPORTS if e.table in lines_by_table]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def landing_schema():
-    return BATCHED_ORDERS
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def is_short_line(record: Column) -> Column:

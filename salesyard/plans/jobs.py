@@ -33,11 +33,10 @@ from salesyard.operators.extract import (
     extract_line_items as _extract_line_items,
     extract_orders as _extract_orders,
     extract_sales_reps as _extract_sales_reps,
-    order_records,
 )
 from salesyard.operators.feed_rows import feed_line_items, feed_lines_with_header, feed_orders
-from salesyard.operators.history import rep_history, resolve_rep_identities
-from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land, raw_fields
+from salesyard.operators.history import resolve_rep_identities
+from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land, land_all, raw_fields
 from salesyard.operators.products import load_products as _load_products
 from salesyard.operators.products import product_line_items as _product_line_items
 from salesyard.operators.quarantine import bad_batch_lines
@@ -80,11 +79,7 @@ def catalog_elements(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def landed_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows ``ingest_batches`` lands, as a lazy plan."""
-    parts = [land(export_lines(spark, input_dir, e.table), e) for e in EXPORTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return land_all(all_export_lines(spark, input_dir))
 
 
 def products_from(spark: SparkSession, input_dir: str) -> DataFrame:

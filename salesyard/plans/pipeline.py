@@ -11,6 +11,7 @@ the three extracts read it, then released.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from salesyard.operators import quality
 from salesyard.operators.extract import extract_line_items, extract_orders, extract_sales_reps
 from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land
-from salesyard.operators.products import dropped_products, load_products, product_line_items
+from salesyard.operators.products import is_priced, load_products, product_line_items
 from salesyard.schemas import BATCHED_ORDERS
 from salesyard.sources.catalog import parse_product_elements
 from salesyard.sources.tables import BATCH_LOAD, LOAD_ID, Warehouse
@@ -121,18 +122,21 @@ class BatchLoad:
             self.wh.save(rows, table, PARTITIONING[table])
 
     def check_extracts(self) -> None:
-        counts = {
-            r["table_name"]: r["row_count"]
-            for r in self.wh.row_counts([LANDING, "sales_reps", "orders", "line_items"]).collect()
-        }
+        """Laws after extraction: batch line items = landed rows; orders and reps no more.
+
+        One job: an aggregate per table, unioned.
+        """
+        batch_rows = F.count_if(F.col(LOAD_ID) == BATCH_LOAD)
+        parts = [
+            self.wh.table(LANDING).agg(F.count(F.lit(1)).alias("n")).select(F.lit(LANDING).alias("t"), "n"),
+            self.wh.table("sales_reps").agg(F.count(F.lit(1)).alias("n")).select(F.lit("sales_reps").alias("t"), "n"),
+            self.wh.table("orders", keep_load_id=True).agg(batch_rows.alias("n")).select(F.lit("orders").alias("t"), "n"),
+            self.wh.table("line_items", keep_load_id=True).agg(batch_rows.alias("n")).select(F.lit("line_items").alias("t"), "n"),
+        ]
+        counts = {r["t"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
         problems = []
-        batch = {
-            t: self.wh.table(t, keep_load_id=True).filter(F.col(LOAD_ID) == BATCH_LOAD).count()
-            for t in ("orders", "line_items")
-        }
-        counts.update(batch)
         if counts["line_items"] != counts[LANDING]:
-            problems.append(f"line_items has {counts['line_items']} rows, landing {counts[LANDING]}")
+            problems.append(f"line_items has {counts['line_items']} batch rows, landing {counts[LANDING]}")
         for t in ("orders", "sales_reps"):
             if counts[t] > counts[LANDING]:
                 problems.append(f"{t} has more rows than the landing table")
@@ -145,11 +149,11 @@ class BatchLoad:
         """Write the priced products; return how many elements were dropped."""
         parsed = parse_product_elements(elements)
         self.wh.save(load_products(parsed), "products")
-        dropped = dropped_products(parsed).count()
+        totals = parsed.agg(F.count(F.lit(1)).alias("all"), F.count_if(is_priced(parsed)).alias("priced")).first()
         stored = self.wh.table("products").count()
-        if stored + dropped != elements.count():
-            raise DataCheckError("products: stored plus dropped elements differ from the catalogue")
-        return dropped
+        if stored != totals["priced"]:
+            raise DataCheckError("products: stored rows differ from the priced elements of the catalogue")
+        return totals["all"] - totals["priced"]
 
     def enrich(self) -> None:
         """Save line items joined to their products as ``product_line_items``."""

@@ -68,6 +68,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
+        self._schemas: dict[str, T.StructType] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
     def name(self, table: str) -> str:
@@ -82,9 +83,13 @@ class Warehouse:
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.saveAsTable(self.name(table))
+        self._schemas.pop(table, None)
 
     def stored_schema(self, table: str) -> T.StructType:
-        return self.spark.table(self.name(table)).schema
+        """The table's schema, looked up once; ``save`` is the only way it changes."""
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.table(self.name(table)).schema
+        return self._schemas[table]
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows after checking their names and types against the table."""
