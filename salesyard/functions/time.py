@@ -6,14 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-# Epoch seconds with more digits than this would overflow a timestamp.
-_MAX_EPOCH_DIGITS = 12
+# The last second of year 9999 (UTC), the end of the supported timestamp range.
+MAX_EPOCH_SECONDS = 253_402_300_799
 
 
 def epoch_text_to_timestamp(c: Column) -> Column:
-    """All-digit Unix seconds as a timestamp; NULL unless all digits."""
-    ok = c.rlike(r"^[0-9]+$") & (F.length(c) <= _MAX_EPOCH_DIGITS)
-    return F.when(ok, F.timestamp_seconds(c.try_cast("long")))
+    """All-digit Unix seconds as a timestamp; NULL unless all digits (or out of range)."""
+    seconds = c.try_cast("long")
+    ok = c.rlike(r"^[0-9]+$") & (seconds <= F.lit(MAX_EPOCH_SECONDS))
+    return F.when(ok, F.timestamp_seconds(seconds))
 
 
 def parse_instant(c: Column) -> Column:

@@ -22,7 +22,7 @@ def _clean(x: str) -> str:
 
 
 def _epoch(x: str) -> str:
-    return f"CASE WHEN regexp_full_match({x}, '[0-9]+') AND length({x}) <= 12 THEN make_timestamp(CAST({x} AS BIGINT) * 1000000) END"
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]+') AND TRY_CAST({x} AS BIGINT) <= 253402300799 THEN make_timestamp(CAST({x} AS BIGINT) * 1000000) END"
 
 
 def _month(ts: str) -> str:

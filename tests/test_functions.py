@@ -48,13 +48,13 @@ def test_ssn(spark):
 def test_epoch_and_month_are_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        ts = _one(spark, ["1514764799", "1514764800", "x", "99999999999999999999"], epoch_text_to_timestamp)
+        ts = _one(spark, ["1514764799", "1514764800", "x", "99999999999999999999", "253402300800"], epoch_text_to_timestamp)
         df = spark.createDataFrame([("1514764799",), ("1514764800",)], "v string")
         months = [r[0] for r in df.select(utc_month_key(epoch_text_to_timestamp(F.col("v")))).collect()]
         days = [r[0] for r in df.select(utc_date(epoch_text_to_timestamp(F.col("v")))).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert ts[2] is None and ts[3] is None
+    assert ts[2] is None and ts[3] is None and ts[4] is None
     assert months == ["2017-12", "2018-01"]
     assert days == [dt.date(2017, 12, 31), dt.date(2018, 1, 1)]
 
