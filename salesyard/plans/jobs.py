@@ -15,6 +15,7 @@ stored rows. Streamed rows equal the feed converted in batch, so reports over
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,8 @@ from salesyard.sources.catalog import parse_product_elements
 from salesyard.sources.exports import read_export_lines
 from salesyard.sources.tables import Warehouse, publish_view
 
+log = logging.getLogger("salesyard")
+
 EXPORT_TABLES = tuple(e.table for e in EXPORTS)
 # The stage sizes a manifest states, in load order.
 ROW_COUNT_NAMES = ("batch_2017", "batch_2018", "batch_2019", "sales_reps", "orders", "line_items", "products", "stream")
@@ -128,8 +131,11 @@ def all_sales_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.sales_lines(batch_lines_with_header(spark, input_dir), feed_lines_with_header(feed_table(spark, input_dir)))
 
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    database, location = new_run_location(spark, name)
+def _warehouse(spark: SparkSession, name: str, database: str | None = None, location: str | None = None) -> Warehouse:
+    """The given database at the given location, or a fresh one under the checkpoint folder."""
+    if database is None or location is None:
+        fresh_db, fresh_location = new_run_location(spark, name)
+        database, location = database or fresh_db, location or fresh_location
     return Warehouse(spark, database, location)
 
 
@@ -210,9 +216,10 @@ def extract_line_items(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the catalogue into ``products``; return its rows."""
+    """Load the catalogue into ``products``; return its rows and log how many were dropped."""
     wh = _warehouse(spark, "catalog")
-    BatchLoad(spark, wh).load_catalog(catalog_elements(spark, input_dir))
+    dropped = BatchLoad(spark, wh).load_catalog(catalog_elements(spark, input_dir))
+    log.info("products: %d catalogue elements without a numeric price were dropped", dropped)
     return wh.table("products")
 
 
@@ -224,9 +231,15 @@ def product_line_items(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.table("product_line_items")
 
 
-def build_star_schema(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run the whole batch load into a fresh database; report each table's size."""
-    load = BatchLoad(spark, _warehouse(spark, "star"))
+def build_star_schema(
+    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Run the whole batch load into one database; report each table's size.
+
+    Without a database and location a fresh one is made under the checkpoint folder.
+    Rerunning into the same database replaces the tables instead of adding to them.
+    """
+    load = BatchLoad(spark, _warehouse(spark, "star", database, location))
     return load.run(all_export_lines(spark, input_dir), catalog_elements(spark, input_dir))
 
 
@@ -349,11 +362,12 @@ def sales_rep_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quarantine_bad_batch_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Set aside export lines that cannot become typed rows; saved beside the landing table."""
-    wh = _warehouse(spark, "landing")
-    bad = bad_batch_lines(all_export_lines(spark, input_dir))
-    wh.save(bad, "batched_orders_quarantine")
-    return wh.table("batched_orders_quarantine")
+    """Land the exports and set aside, beside the landing table, lines that cannot become typed rows."""
+    lines = all_export_lines(spark, input_dir)
+    load = BatchLoad(spark, _warehouse(spark, "landing"))
+    load.ingest(lines)
+    load.wh.save(bad_batch_lines(lines), "batched_orders_quarantine")
+    return load.wh.table("batched_orders_quarantine")
 
 
 def late_orders_by_month(spark: SparkSession, input_dir: str, feed_start: str = "2020-01-01T00:00:00Z") -> DataFrame:

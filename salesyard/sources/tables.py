@@ -54,7 +54,7 @@ def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     return df.select(*[f.name for f in expected.fields])
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select exactly the contract's columns, each cast to its type with try_cast."""
     from pyspark.sql import functions as F
 

@@ -91,9 +91,21 @@ def full_load(
     return wh
 
 
-def full_load_with_stream(spark: SparkSession, input_dir: str, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
-    """Run the batch load and both streams; report the final size of each table."""
-    wh = full_load(spark, input_dir, feed_path, files_per_trigger)
+def full_load_with_stream(
+    spark: SparkSession,
+    input_dir: str,
+    feed_path: str,
+    files_per_trigger: int = FEED_FILES_PER_TRIGGER,
+    database: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Run the batch load and both streams; report the final size of each table.
+
+    Given a database and location, a second run over the same feed and checkpoints
+    adds nothing, and stopped streams resume from their checkpoints.
+    """
+    wh = Warehouse(spark, database, location) if database and location else None
+    wh = full_load(spark, input_dir, feed_path, files_per_trigger, warehouse=wh)
     return wh.row_counts(list(STAR_TABLES))
 
 

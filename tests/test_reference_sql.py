@@ -39,3 +39,22 @@ def test_job_matches_reference_sql(spark, tiny, name):
 @pytest.mark.parametrize("name", ODD_SUBSET)
 def test_job_matches_reference_sql_on_odd_tables(spark, odd, name):
     _check(spark, odd, name)
+
+
+# Jobs whose rows carry the load time: every other column is compared.
+WITH_LOAD_TIME = {
+    "ingest_batches": "SELECT * EXCLUDE (line_id, fmt, record) FROM landed",
+    "extract_sales_reps": "SELECT * FROM reps",
+    "extract_orders": "SELECT * FROM batch_orders",
+    "extract_line_items": "SELECT order_id, product_id, product_quantity, product_sold_price, ingest_file_name FROM batch_items",
+}
+
+
+@pytest.mark.parametrize("name", sorted(WITH_LOAD_TIME))
+def test_loaded_tables_match_reference_sql_apart_from_load_time(spark, tiny, name):
+    df = getattr(jobs, name)(spark, tiny)
+    assert df.columns[-1] == "ingested_at" and df.schema["ingested_at"].dataType.simpleString() == "timestamp"
+    got = [tuple(r) for r in df.drop("ingested_at").collect()]
+    cols, want = duckdb_rows(tiny, f"WITH {reference_sql.BASE_CTES.strip()}\n{WITH_LOAD_TIME[name]}")
+    assert df.drop("ingested_at").columns == cols
+    assert differences(got, want) == []
