@@ -361,6 +361,13 @@ def sales_rep_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return table.rows()
 
 
+def orders_with_rep_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Batch and streamed orders with the rep's name and address as of each submission."""
+    from salesyard.operators.history import rep_history
+
+    return Q.orders_with_rep_as_of(all_orders(spark, input_dir), rep_history(landed_rows(spark, input_dir)))
+
+
 def quarantine_bad_batch_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land the exports and set aside, beside the landing table, lines that cannot become typed rows."""
     lines = all_export_lines(spark, input_dir)

@@ -373,3 +373,41 @@ def duplicate_lines(landed: DataFrame) -> DataFrame:
         .filter(F.col("occurrences") > 1)
         .select("order_id", "product_id", "product_quantity", "product_sold_price", "occurrences", "files")
     )
+
+
+def orders_with_rep_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order row with the sales-rep version valid when it was submitted.
+
+    A version is valid from ``valid_from`` (inclusive) to ``valid_to`` (exclusive,
+    open when NULL). The join is an equi-join on the rep id with the time range as a
+    condition; the rep history is a dimension (a few versions per rep), so it is
+    broadcast when its measured size allows and otherwise both sides shuffle on the
+    rep id, where AQE splits the house-account rep's skewed partition. Orders without
+    a rep, a time, or a version valid at that time keep NULL rep attributes.
+    """
+    o = orders.select("order_id", "sales_rep_id", "submitted_at", "ingest_file_name")
+    h = history.select(
+        F.col("sales_rep_id").alias("_rep"),
+        "sales_rep_first_name",
+        "sales_rep_last_name",
+        "sales_rep_city",
+        "sales_rep_state",
+        "valid_from",
+        "valid_to",
+    )
+    during = (
+        (o.sales_rep_id == h._rep)
+        & (h.valid_from <= o.submitted_at)
+        & (h.valid_to.isNull() | (o.submitted_at < h.valid_to))
+    )
+    return o.join(h, during, "left").select(
+        "order_id",
+        "sales_rep_id",
+        "submitted_at",
+        "sales_rep_first_name",
+        "sales_rep_last_name",
+        "sales_rep_city",
+        "sales_rep_state",
+        "valid_from",
+        "ingest_file_name",
+    )

@@ -541,8 +541,7 @@ DIFF_TABLES = _with(
 FROM feed_items WHERE false"""
 )
 
-SALES_REP_HISTORY = _with(
-    f"""SELECT sales_rep_id, sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
+_REP_HISTORY = f"""SELECT sales_rep_id, sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
   sales_rep_state, sales_rep_zip, sales_rep_ssn, valid_from,
   lead(valid_from) OVER w AS valid_to,
   row_number() OVER w = count(*) OVER (PARTITION BY sales_rep_id) AS is_current
@@ -555,6 +554,15 @@ FROM (
 WINDOW w AS (PARTITION BY sales_rep_id ORDER BY valid_from, sales_rep_first_name NULLS FIRST, sales_rep_last_name NULLS FIRST,
   sales_rep_address NULLS FIRST, sales_rep_city NULLS FIRST, sales_rep_state NULLS FIRST, sales_rep_zip NULLS FIRST,
   sales_rep_ssn NULLS FIRST)"""
+
+SALES_REP_HISTORY = _with(_REP_HISTORY)
+
+ORDERS_WITH_REP_AS_OF = _with(
+    f"""SELECT o.order_id, o.sales_rep_id, o.submitted_at, h.sales_rep_first_name, h.sales_rep_last_name,
+  h.sales_rep_city, h.sales_rep_state, h.valid_from, o.ingest_file_name
+FROM all_orders o LEFT JOIN ({_REP_HISTORY}) h
+  ON h.sales_rep_id = o.sales_rep_id AND h.valid_from <= o.submitted_at
+  AND (h.valid_to IS NULL OR o.submitted_at < h.valid_to)"""
 )
 
 # Query name -> reference SQL, for the jobs that have one.
@@ -600,6 +608,7 @@ BY_QUERY = {
     "check_product_extremes": CHECK_PRODUCT_EXTREMES,
     "check_month_partitions": CHECK_MONTH_PARTITIONS,
     "sales_rep_history": SALES_REP_HISTORY,
+    "orders_with_rep_as_of": ORDERS_WITH_REP_AS_OF,
     "streaming_orders_by_state": STREAMING_ORDERS_BY_STATE,
     "streaming_monthly_sales": STREAMING_MONTHLY_SALES,
     "quarantine_bad_feed_files": QUARANTINE_BAD_FEED_FILES,
