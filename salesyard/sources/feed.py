@@ -60,7 +60,7 @@ def parse_documents(feed: DataFrame) -> DataFrame:
     doc = F.from_json(F.col("payload"), FEED_DOCUMENT, _JSON_OPTIONS).alias("doc")
     parsed = project_once(feed, feed.columns, [doc])
     # The parser stops after the first object; a single object must also end the payload.
-    whole = F.regexp_replace(F.col("payload"), r"\s+$", "").endswith("}")
+    whole = F.col("payload").rlike(r"\}\s*$")
     return parsed.withColumn("valid", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & whole)
 
 

@@ -21,7 +21,8 @@ def test_scans_read_only_needed_columns_and_push_header_filter(spark, tiny):
     assert fixed and all("ReadSchema: struct<record:string>" in ln for ln in fixed)
     delimited = [ln for ln in scans if "tab_orders" in ln or "comma_orders" in ln]
     assert delimited and all("Not(EqualTo(line_no,1))" in ln for ln in delimited)
-    feed = [ln for ln in scans if "order_feed" in ln]
+    # The feed is the only input with a payload column; it is read without its other columns.
+    feed = [ln for ln in scans if "payload" in ln]
     assert feed and all("ReadSchema: struct<payload:string>" in ln for ln in feed)
 
 
