@@ -18,6 +18,7 @@ ODD_SUBSET = [
     "quarantine_bad_batch_lines",
     "run_landing_checks",
     "sales_rep_history",
+    "orders_with_rep_as_of",
 ]
 
 
