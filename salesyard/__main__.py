@@ -29,8 +29,8 @@ def _job(name: str):
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m salesyard", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job")
-    parser.add_argument("input_dir")
+    parser.add_argument("job", help="job name, for example build_star_schema or orders_by_state")
+    parser.add_argument("input_dir", help="folder holding the delivered tables as <name>.parquet")
     parser.add_argument("--feed", help="folder of delivered feed files, for streaming jobs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
