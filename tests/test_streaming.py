@@ -164,3 +164,25 @@ def test_full_load_rerun_over_same_checkpoints_adds_nothing(spark, tiny, warehou
     warehouse.refresh("line_items")
     again = {r["table_name"]: r["row_count"] for r in wh.row_counts(["orders", "line_items", "batched_orders"]).collect()}
     assert again == first
+
+
+def test_raw_json_folder_source(spark, scratch):
+    from salesyard.sources.feed import stream_feed_json_files
+
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(os.path.join(folder, "2020-02-01"))
+    for i, doc in enumerate([_doc("o1"), '{"orderId": "cut', _doc("o2", products=[])]):
+        path = os.path.join(folder, "2020-02-01", f"order-{i}.json")
+        with open(path, "w") as fh:
+            fh.write(doc)
+        os.utime(path, (1_580_515_200 + i, 1_580_515_200 + i))
+    seen = []
+
+    def collect(batch_df, batch_id):
+        seen.extend(feed_orders(batch_df).select("order_id", "ingest_file_name").collect())
+
+    source = stream_feed_json_files(spark, folder, files_per_trigger=1)
+    q = source.writeStream.foreachBatch(collect).option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r["order_id"] for r in seen) == ["o1", "o2"]
+    assert all(r["ingest_file_name"].endswith(".json") for r in seen)
