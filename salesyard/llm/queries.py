@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesyard.llm import decontamination, digest_index, language_id, licenses, mixing, near_duplicates, personal_data, toxicity, warc
+from salesyard.llm import decontamination, digest_index, language_id, licenses, mixing, near_duplicates, ngram_model, personal_data, toxicity, warc
 from salesyard.llm.shared import new_folder, remainder, saved
 
 
@@ -95,3 +95,10 @@ def private_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.written(F.col("spans")), 256).alias("base_sha256"),
         personal_data.written(F.concat("spans", "added")).alias("spans"),
     )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its log10 probability, learned from four fifths of them."""
+    documents = _read(spark, folder, "documents").withColumn("held_out", remainder(F.col("doc_id"), 5) == 1)
+    scored = ngram_model.score_texts(documents)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -80,7 +80,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.list_(pa.int64())), pa.array(fixed, pa.list_(pa.bool_()))], ["toxic", "stems", "fixed"])
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, label_accuracy: float = 0.98, rounds: int = 10) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, label_accuracy: float = 0.999, rounds: int = 10) -> np.ndarray:
     """Posterior probability that each text is toxic.
 
     `votes` has a row for each text and a column for each voter. Expectation maximisation
@@ -102,7 +102,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, label_accuracy: float = 0
     return posterior
 
 
-def fit_linear(rows: np.ndarray, columns: np.ndarray, n_columns: int, targets: np.ndarray, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_linear(rows: np.ndarray, columns: np.ndarray, n_columns: int, targets: np.ndarray, steps: int = 1000, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on yes-or-no features, given as pairs of
     row and column; full-batch gradient steps with momentum of both moments (Adam)."""
     weights, first, second = np.zeros(n_columns + 1), np.zeros(n_columns + 1), np.zeros(n_columns + 1)
