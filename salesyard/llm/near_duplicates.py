@@ -90,7 +90,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     family = components(banded.join(least, "band").select("node", "to"))
 
     members = family.union(family.select("to", "to").distinct()).toDF("doc_id", "family")
-    texts = documents.join(_tasks(members), "doc_id").repartition("family", "pair").sortWithinPartitions("family", "pair")
+    # The members grow with the corpus, so this join shuffles at every size.
+    texts = documents.join(_tasks(members).hint("merge"), "doc_id").repartition("family", "pair").sortWithinPartitions("family", "pair")
     group = components(texts.mapInArrow(_confirm(shingle_words, similarity), "node long, to long"))
 
     labelled = classes.join(group, "node", "left").select("set_key", F.coalesce("to", "node").alias("component"))
