@@ -20,12 +20,15 @@ def epoch_text_to_timestamp(c: Column) -> Column:
 def parse_instant(c: Column) -> Column:
     """ISO-8601 text to an instant: an offset or ``Z`` is applied, no zone means UTC.
 
-    Accepts ``T`` or a space between date and time and optional fractions of a
-    second; anything else gives NULL.
+    Needs a full date; a date alone is its midnight in UTC. Accepts ``T`` or a space
+    before the time and optional fractions of a second; anything else gives NULL.
     """
     text = F.trim(c)
-    zoned = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    date = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    zoned = text.rlike(date + r"[T ][0-9:.]+ ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    plain = text.rlike(date + r"[T ][0-9:.]+$")
+    utc = F.when(zoned, text).when(plain, F.concat(text, F.lit("Z"))).when(text.rlike(date + "$"), F.concat(text, F.lit("T00:00:00Z")))
+    return utc.try_cast("timestamp")
 
 
 def _utc_day(ts: Column) -> Column:

@@ -30,12 +30,15 @@ LINEAGE_COLUMNS = ("ingest_file_name", "ingested_at")
 def dedup_ignoring(df: DataFrame, ignore: Sequence[str] = LINEAGE_COLUMNS) -> DataFrame:
     """One row per distinct combination of the other columns, NULLs equal.
 
-    The ignored columns are kept from the row with the smallest values of them, in
-    order, so the survivor is deterministic.
+    Of the two ignored columns, the smallest first one is kept with its smallest second.
+    All rows are reduced to one per key and first value, which needs no sorting, before
+    the few that are left are compared.
     """
+    first, second = ignore
     keys = [c for c in df.columns if c not in ignore]
-    first = F.min(F.struct(*[F.col(c) for c in ignore])).alias("_kept")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in ignore])
+    reduced = df.groupBy(*keys, first).agg(F.min(second).alias(second))
+    kept = reduced.groupBy(*keys).agg(F.min(F.struct(first, second)).alias("_kept"))
+    return kept.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in ignore])
 
 
 def sales_rep_records(landed: DataFrame) -> DataFrame:

@@ -112,20 +112,22 @@ class RepHistoryTable:
         return self.wh.table(self.NAME).select(*HISTORY_COLUMNS)
 
 
-def resolve_rep_identities(reps: DataFrame, max_rounds: int = 50) -> DataFrame:
+def resolve_rep_identities(reps: DataFrame) -> DataFrame:
     """Group rep records linked by a shared rep id or cleaned SSN (connected components).
 
     The records form a bipartite graph of id nodes and SSN nodes. Each round passes
     the smallest id label from ids to their SSNs and back, as two aggregations with
     map-side combine, so an SSN shared by many ids is reduced before the shuffle; no
-    pairs within a group are ever listed. Rounds stop when no label changes (at most
+    pairs within a group are ever listed. The records are read once and stored as their
+    distinct (id, SSN) pairs with counts. Rounds stop when no label changes (at most
     the graph's diameter); labels are checkpointed each round to cut the lineage.
 
     One row per distinct non-NULL sales_rep_id: entity_id (smallest id of its group),
     group_ids and group_records.
     """
-    records = reps.select("sales_rep_id", "sales_rep_ssn")
-    edges = records.filter(F.col("sales_rep_id").isNotNull() & F.col("sales_rep_ssn").isNotNull()).distinct()
+    counted = reps.groupBy("sales_rep_id", "sales_rep_ssn").agg(F.count(F.lit(1)).alias("records"))
+    records = counted.checkpoint(eager=True)
+    edges = records.filter(F.col("sales_rep_id").isNotNull() & F.col("sales_rep_ssn").isNotNull()).drop("records")
     labels = (
         records.filter(F.col("sales_rep_id").isNotNull())
         .select("sales_rep_id")
@@ -134,7 +136,7 @@ def resolve_rep_identities(reps: DataFrame, max_rounds: int = 50) -> DataFrame:
         .checkpoint(eager=True)
     )
     ssn_labels = None
-    for _ in range(max_rounds):
+    while True:
         ssn_labels = edges.join(labels, "sales_rep_id").groupBy("sales_rep_ssn").agg(F.min("label").alias("label"))
         offered = edges.join(ssn_labels, "sales_rep_ssn").select("sales_rep_id", "label")
         updated = (
@@ -147,14 +149,12 @@ def resolve_rep_identities(reps: DataFrame, max_rounds: int = 50) -> DataFrame:
         labels = updated
         if done:
             break
-    else:
-        raise RuntimeError(f"rep identities did not converge in {max_rounds} rounds")
     ssn_labels = edges.join(labels, "sales_rep_id").groupBy("sales_rep_ssn").agg(F.min("label").alias("ssn_label"))
     by_id = records.join(labels, "sales_rep_id", "left")
     by_ssn = by_id.join(ssn_labels, "sales_rep_ssn", "left")
-    record_labels = by_ssn.select(F.coalesce("label", "ssn_label").alias("entity_id"))
+    record_labels = by_ssn.select(F.coalesce("label", "ssn_label").alias("entity_id"), "records")
     group_records = record_labels.filter(F.col("entity_id").isNotNull()).groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("group_records")
+        F.sum("records").alias("group_records")
     )
     group_ids = labels.groupBy(F.col("label").alias("entity_id")).agg(F.count(F.lit(1)).alias("group_ids"))
     return (

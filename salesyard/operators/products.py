@@ -32,11 +32,6 @@ def load_products(parsed: DataFrame) -> DataFrame:
     )
 
 
-def dropped_products(parsed: DataFrame) -> DataFrame:
-    """The elements ``load_products`` drops, with their ids."""
-    return parsed.filter(~is_priced(parsed) | F.col("usd").isNull())
-
-
 def product_line_items(line_items: DataFrame, products: DataFrame) -> DataFrame:
     """Line items inner-joined to their products, catalogue prices as decimals.
 

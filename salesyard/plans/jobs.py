@@ -35,7 +35,7 @@ from salesyard.operators.extract import (
     extract_orders as _extract_orders,
     extract_sales_reps as _extract_sales_reps,
 )
-from salesyard.operators.feed_rows import feed_line_items, feed_lines_with_header, feed_orders
+from salesyard.operators.feed_rows import feed_line_items, feed_lines_with_header, feed_orders, orders_from_documents
 from salesyard.operators.history import resolve_rep_identities
 from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land, land_all, raw_fields
 from salesyard.operators.products import load_products as _load_products
@@ -379,10 +379,8 @@ def quarantine_bad_batch_lines(spark: SparkSession, input_dir: str) -> DataFrame
 
 def late_orders_by_month(spark: SparkSession, input_dir: str, feed_start: str = "2020-01-01T00:00:00Z") -> DataFrame:
     """Streamed orders submitted before the feed's period, per month, with the longest delay."""
-    feed = feed_table(spark, input_dir)
-    orders = feed_orders(feed).join(
-        feed.select(F.col("file_name").alias("ingest_file_name"), "arrived_at"), "ingest_file_name"
-    )
+    documents = feed_source.valid_documents(feed_table(spark, input_dir))
+    orders = orders_from_documents(documents, carry=("arrived_at",))
     start = F.lit(feed_start).cast("timestamp")
     delay_days = F.floor((F.unix_micros("arrived_at") - F.unix_micros("submitted_at")) / F.lit(86_400_000_000))
     return (

@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesyard.functions import line_amount, line_profit, sum_exact, utc_month_key
 from salesyard.schemas import PRICE
 
+# List prices keep all their digits in profits.
+EXACT_PRICE = "decimal(24,6)"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -53,13 +56,14 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 
 def customer_order_summary(orders: DataFrame) -> DataFrame:
     """Per customer: distinct orders, first and last order time, distinct shipping states."""
+    known = orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id", "shipping_address_state")
     return (
-        orders.filter(F.col("customer_id").isNotNull())
+        known.agg(F.min("submitted_at").alias("first"), F.max("submitted_at").alias("last"))
         .groupBy("customer_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            F.min("submitted_at").alias("first_order_at"),
-            F.max("submitted_at").alias("last_order_at"),
+            F.min("first").alias("first_order_at"),
+            F.max("last").alias("last_order_at"),
             F.count_distinct("shipping_address_state").alias("states"),
         )
     )
@@ -217,24 +221,10 @@ def top_products_by_revenue(line_items: DataFrame, k: int = 10) -> DataFrame:
 
 def _lines_with_products(star: Star) -> DataFrame:
     lines = star.line_items.select("order_id", "product_id", "product_quantity", "product_sold_price")
-    prods = star.products.select("product_id", "color", F.col("price").try_cast(PRICE).alias("price"))
+    prods = star.products.select("product_id", "color", F.col("price").try_cast(EXACT_PRICE).alias("price"))
     return lines.join(prods, "product_id")
 
 
-def star_rows(star: Star) -> DataFrame:
-    """The joined rows of the star: orders x reps x line items x products (inner joins).
-
-    Lineage is dropped first since every table carries it. Columns: order_id,
-    sales_rep_id, rep names, _error_ssn_format, shipping_address_state, product_id,
-    color, price, product_quantity, product_sold_price.
-    """
-    orders = star.orders.select("order_id", "sales_rep_id", "shipping_address_state")
-    reps = star.sales_reps.select(
-        "sales_rep_id", "sales_rep_first_name", "sales_rep_last_name", "_error_ssn_format"
-    )
-    return _lines_with_products(star).join(orders, "order_id").join(reps, "sales_rep_id")
-
-
 def profit_rows(star: Star) -> DataFrame:
     """Joined rows pre-summed per order: (order_id, line_count, total_profit)."""
     profit = line_profit(F.col("product_sold_price"), F.col("price"), F.col("product_quantity"))
@@ -244,10 +234,14 @@ def profit_rows(star: Star) -> DataFrame:
 
 
 def _profit_by(star: Star, keys: list[str]) -> DataFrame:
+    """Summed per rep id before the reps are joined, so that a rep with very many orders
+    is one row there."""
     orders = star.orders.select("order_id", "sales_rep_id", "shipping_address_state")
     reps = star.sales_reps.select("sales_rep_id", "sales_rep_first_name", "sales_rep_last_name")
-    joined = profit_rows(star).join(orders, "order_id").join(reps, "sales_rep_id")
-    return joined.groupBy(*keys).agg(
+    sums = [F.sum("line_count").alias("line_count"), F.sum("profit").alias("profit")]
+    own = [k for k in keys if k == "shipping_address_state"]
+    per_rep = profit_rows(star).join(orders, "order_id").groupBy("sales_rep_id", *own).agg(*sums)
+    return per_rep.join(reps, "sales_rep_id").groupBy(*keys).agg(
         F.sum("line_count").cast("long").alias("line_count"),
         F.sum("profit").cast("double").alias("total_profit"),
     )
@@ -288,20 +282,37 @@ def top_rep_name_by_profit(star: Star) -> DataFrame:
     )
 
 
-def _price_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _prices_by_rep(star: Star, wanted: Column | None = None) -> DataFrame:
+    """Sold prices summed up per rep id, colour and state, with the rep's SSN flag.
+
+    Summing first leaves one row of a busy rep for the join with the reps.
+    """
+    orders = star.orders.select("order_id", "sales_rep_id", "shipping_address_state")
+    lines = _lines_with_products(star).join(orders, "order_id")
     price = F.col("product_sold_price")
-    avg = (F.sum(price).cast("decimal(38,2)") / F.count(price).cast("decimal(20,0)"))
-    return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.round(avg, 6).cast("decimal(14,6)").alias("avg_price"),
-        F.min(price).alias("min_price"),
-        F.max(price).alias("max_price"),
+    sums = lines.where(F.lit(True) if wanted is None else wanted).groupBy("sales_rep_id", "color", "shipping_address_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(price).alias("prices"),
+        F.sum(price).alias("total"),
+        F.min(price).alias("least"),
+        F.max(price).alias("most"),
     )
+    return sums.join(star.sales_reps.select("sales_rep_id", "_error_ssn_format"), "sales_rep_id")
+
+
+def _average_price() -> Column:
+    average = F.sum("total").cast("decimal(38,2)") / F.sum("prices").cast("decimal(20,0)")
+    return F.when(F.sum("prices") > 0, F.round(average, 6)).cast("decimal(14,6)")
 
 
 def sold_price_stats_by_group(star: Star) -> DataFrame:
     """Average, minimum and maximum sold price per (colour, shipping state, SSN flag)."""
-    return _price_stats(star_rows(star), ["color", "shipping_address_state", "_error_ssn_format"])
+    return _prices_by_rep(star).groupBy("color", "shipping_address_state", "_error_ssn_format").agg(
+        F.sum("lines").alias("line_count"),
+        _average_price().alias("avg_price"),
+        F.min("least").alias("min_price"),
+        F.max("most").alias("max_price"),
+    )
 
 
 def sold_price_stats(star: Star, color: str = "green", state: str = "NC", flagged: bool = True) -> DataFrame:
@@ -309,15 +320,11 @@ def sold_price_stats(star: Star, color: str = "green", state: str = "NC", flagge
 
     Always one row; all NULL when nothing matches. The average is per line.
     """
-    rows = star_rows(star).filter(
-        (F.col("color") == color) & (F.col("shipping_address_state") == state) & (F.col("_error_ssn_format") == flagged)
-    )
-    price = F.col("product_sold_price")
-    avg = F.sum(price).cast("decimal(38,2)") / F.count(price).cast("decimal(20,0)")
-    return rows.agg(
-        F.round(avg, 6).cast("decimal(14,6)").alias("avg(product_sold_price)"),
-        F.min(price).alias("min(product_sold_price)"),
-        F.max(price).alias("max(product_sold_price)"),
+    wanted = (F.col("color") == color) & (F.col("shipping_address_state") == state)
+    return _prices_by_rep(star, wanted).where(F.col("_error_ssn_format") == flagged).agg(
+        _average_price().alias("avg(product_sold_price)"),
+        F.min("least").alias("min(product_sold_price)"),
+        F.max("most").alias("max(product_sold_price)"),
     )
 
 
@@ -340,13 +347,9 @@ def orders_unknown_rep(orders: DataFrame, reps: DataFrame) -> DataFrame:
 
 def orders_without_lines(orders: DataFrame, line_items: DataFrame) -> DataFrame:
     """Distinct order ids with no line item, with their number of order rows."""
-    with_lines = line_items.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    return (
-        orders.filter(F.col("order_id").isNotNull())
-        .join(with_lines, "order_id", "left_anti")
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("order_rows"))
-    )
+    ids = orders.select("order_id", F.lit(1).alias("order_row")).unionByName(line_items.select("order_id", F.lit(0).alias("order_row")))
+    counted = ids.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+    return counted.agg(F.sum("order_row").alias("order_rows"), F.min("order_row").alias("least")).filter("least = 1").drop("least")
 
 
 def rep_ssn_conflicts(reps: DataFrame) -> DataFrame:

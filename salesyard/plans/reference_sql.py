@@ -201,7 +201,7 @@ products AS (
 ),
 star_lines AS (
   SELECT i.order_id, i.product_id, i.product_quantity, i.product_sold_price, p.color,
-    TRY_CAST(p.price AS DECIMAL(10,2)) AS price
+    TRY_CAST(p.price AS DECIMAL(24,6)) AS price
   FROM all_items i JOIN products p ON i.product_id = p.product_id
 ),
 star AS (

@@ -56,29 +56,6 @@ FIXED_WIDTH_LAYOUT = (
 )
 FIXED_WIDTH_RECORD_LENGTH = 409
 
-# Header of the 2019 comma export; its names map by position onto ORDER_FIELDS.
-CAMEL_CASE_HEADER = (
-    "submittedAt",
-    "orderId",
-    "customerId",
-    "salesRepId",
-    "salesRepSsn",
-    "salesRepFirstName",
-    "salesRepLastName",
-    "salesRepAddress",
-    "salesRepCity",
-    "salesRepState",
-    "salesRepZip",
-    "shippingAddressAttention",
-    "shippingAddressAddress",
-    "shippingAddressCity",
-    "shippingAddressState",
-    "shippingAddressZip",
-    "productId",
-    "productQuantity",
-    "productSoldPrice",
-)
-
 LINEAGE = (
     T.StructField("ingest_file_name", T.StringType()),
     T.StructField("ingested_at", T.TimestampType()),
@@ -93,17 +70,6 @@ def _strings(names) -> list[T.StructField]:
     return [T.StructField(n, T.StringType()) for n in names]
 
 
-EXPORT_LINES = _struct(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("record", T.StringType()),
-    ]
-)
-
-RAW_ORDER_FIELDS = _struct([T.StructField("line_id", T.LongType()), *_strings(ORDER_FIELDS)])
-
 BATCHED_ORDERS = _struct([*_strings(ORDER_FIELDS), *LINEAGE])
 
 SALES_REPS = _struct(
@@ -182,22 +148,10 @@ FEED_FILES = _struct(
 # The order document. Every leaf is read as text and typed afterwards, which accepts
 # JSON numbers and strings alike. Keys are case-sensitive.
 FEED_DOCUMENT = _struct(
-    [
-        T.StructField("orderId", T.StringType()),
-        T.StructField("customerID", T.StringType()),
-        T.StructField("salesRepId", T.StringType()),
-        T.StructField("submittedAt", T.StringType()),
-        T.StructField(
-            "shippingAddress",
-            _struct(_strings(["address", "attention", "city", "state", "zip"])),
-        ),
-        T.StructField(
-            "products",
-            T.ArrayType(_struct(_strings(["productId", "quantity", "soldPrice"]))),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
+    _strings(["orderId", "customerID", "salesRepId", "submittedAt", "shippingAddress", "products"])
 )
+FEED_ADDRESS = _struct(_strings(["address", "attention", "city", "state", "zip"]))
+FEED_PRODUCT = _struct(_strings(["productId", "quantity", "soldPrice"]))
 
 # One <product> element of the XML catalogue; attributes carry a leading underscore.
 CATALOG_ELEMENT = _struct(
@@ -210,13 +164,3 @@ CATALOG_ELEMENT = _struct(
         ),
     ]
 )
-
-CHECK_RESULT = _struct(
-    [
-        T.StructField("check", T.StringType()),
-        T.StructField("column", T.StringType()),
-        T.StructField("observed", T.LongType()),
-        T.StructField("expected", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)

@@ -19,11 +19,6 @@ from salesyard.schemas import CATALOG_ELEMENT
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 
-def read_catalog_elements(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the catalogue's element table (element_id, file_name, xml)."""
-    return spark.read.parquet(path).select("element_id", "file_name", "xml")
-
-
 def parse_product_elements(elements: DataFrame, keep=("element_id",)) -> DataFrame:
     """Every product element as raw text fields, before typing or filtering.
 

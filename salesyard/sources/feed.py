@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesyard.functions.once import project_once
-from salesyard.schemas import FEED_DOCUMENT, FEED_FILES
+from salesyard.schemas import FEED_ADDRESS, FEED_DOCUMENT, FEED_FILES, FEED_PRODUCT
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Files older than this, counted from the newest one seen, are skipped; a backfill may be
+# decades older than today's files.
+_MAX_FILE_AGE = "36500d"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +35,7 @@ def stream_feed(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     return (
         spark.readStream.schema(FEED_FILES)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", _MAX_FILE_AGE)
         .parquet(path)
     )
 
@@ -42,6 +46,7 @@ def stream_feed_json_files(spark: SparkSession, path: str, files_per_trigger: in
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", _MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .load(path)
     )
@@ -53,15 +58,26 @@ def stream_feed_json_files(spark: SparkSession, path: str, files_per_trigger: in
 
 
 def parse_documents(feed: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed document) and ``valid`` (payload is a JSON object).
+    """Add ``doc`` (the parsed document) and ``valid`` (payload is one JSON object).
 
-    Each payload is parsed once, even when later filters test many of its fields.
+    A payload is valid when, in brackets, it is a JSON array of one object. The address
+    and the products are read as text first and parsed on their own, so that an odd value
+    there leaves the rest of the document intact: it becomes NULL, and so do the fields of
+    a product that is not an object. Each payload is parsed once, even when later filters
+    test many of its fields.
     """
-    doc = F.from_json(F.col("payload"), FEED_DOCUMENT, _JSON_OPTIONS).alias("doc")
-    parsed = project_once(feed, feed.columns, [doc])
-    # The parser stops after the first object; a single object must also end the payload.
-    whole = F.col("payload").rlike(r"\}\s*$")
-    return parsed.withColumn("valid", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & whole)
+    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", _STRICT)
+    text = F.from_json("payload", FEED_DOCUMENT, _STRICT)
+    parsed = project_once(feed, feed.columns, [wrapped.alias("_parts"), text.alias("_text")])
+    # The parser stops after the first value; a single object must also end the payload.
+    single = (F.size("_parts") == 1) & F.col("_parts")[0].startswith("{") & F.col("payload").rlike(r"\}\s*$")
+    items = F.from_json("_text.products", "array<string>")
+    doc = F.struct(
+        *[F.col(f"_text.{f.name}") for f in FEED_DOCUMENT.fields if f.name not in ("shippingAddress", "products")],
+        F.from_json("_text.shippingAddress", FEED_ADDRESS).alias("shippingAddress"),
+        F.transform(items, lambda x: F.from_json(x, FEED_PRODUCT)).alias("products"),
+    )
+    return project_once(parsed, feed.columns, [doc.alias("doc"), F.coalesce(single, F.lit(False)).alias("valid")])
 
 
 def valid_documents(feed: DataFrame) -> DataFrame:

@@ -54,13 +54,6 @@ def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     return df.select(*[f.name for f in expected.fields])
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select exactly the contract's columns, each cast to its type with try_cast."""
-    from pyspark.sql import functions as F
-
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 class Warehouse:
     """A database of managed Parquet tables stored under one location."""
 
@@ -153,13 +146,3 @@ def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Scan a path-addressed Parquet dataset."""
     return spark.read.parquet(path)
-
-
-def cache_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a temporary view and cache it for the readers that share it.
-
-    Callers release it with ``spark.catalog.uncacheTable(name)`` when done.
-    """
-    df.createOrReplaceTempView(name)
-    df.sparkSession.catalog.cacheTable(name)
-    return df.sparkSession.table(name)

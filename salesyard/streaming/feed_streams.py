@@ -11,10 +11,10 @@ stop; without it the query keeps watching for new files.
   separate query named after its table. The orders query also sets aside files
   whose payload is not a JSON object in ``feed_quarantine``.
 - ``start_upsert_stream`` keeps one row per order, the latest-arriving document
-  winning, through a stateful aggregation whose updates are merged by key.
+  winning, through a stateful aggregation whose updates are appended and read by key.
 - ``start_dedupe_stream`` keeps only the first delivery of each order.
 - ``start_orders_by_state_stream`` and ``start_monthly_sales_stream`` keep running
-  aggregates; each micro-batch emits and merges only the groups it touched. There is
+  aggregates; each micro-batch emits and appends only the groups it touched. There is
   no lateness cut-off: late orders update their own past month.
 
 State of the stateful queries lives in the checkpoint, so counts survive restarts.
@@ -38,7 +38,7 @@ from salesyard.operators.feed_rows import (
 from salesyard.schemas import ORDERS
 from salesyard.sources.feed import parse_documents, stream_feed, valid_documents
 from salesyard.sources.tables import LOAD_ID, Warehouse
-from salesyard.streaming.sinks import KeyedMerge, LoadTaggedAppend
+from salesyard.streaming.sinks import KeyedAppend, LoadTaggedAppend
 
 FILES_PER_TRIGGER = 1
 QUARANTINE = "feed_quarantine"
@@ -92,6 +92,22 @@ def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("valid"))
 
 
+def latest_orders(wh: Warehouse, table: str = "orders_by_id") -> KeyedAppend:
+    return KeyedAppend(wh, table, ["order_id"])
+
+
+def first_deliveries(wh: Warehouse, table: str = "first_deliveries") -> KeyedAppend:
+    return KeyedAppend(wh, table, ["order_id"], first_by=["arrived_at", "file_name"])
+
+
+def state_counts(wh: Warehouse, table: str = "streamed_orders_by_state") -> KeyedAppend:
+    return KeyedAppend(wh, table, ["shipping_address_state"])
+
+
+def monthly_sales(wh: Warehouse, table: str = "streamed_monthly_sales") -> KeyedAppend:
+    return KeyedAppend(wh, table, ["submitted_yyyy_mm"])
+
+
 def start_orders_stream(
     spark: SparkSession,
     wh: Warehouse,
@@ -145,14 +161,13 @@ def start_upsert_stream(
     feed_path: str,
     table: str = "orders_by_id",
     files_per_trigger: int = FILES_PER_TRIGGER,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep one row per orderId: the document with the latest arrival (ties: larger file name).
 
     The winner and the number of versions are kept in streaming state, so the result
     does not depend on how files are split into micro-batches, and an earlier-arriving
-    document never replaces a later one. Each update is merged into ``table`` by key.
+    document never replaces a later one. Each update is appended to ``table``.
     """
     docs = valid_documents(stream_feed(spark, feed_path, files_per_trigger)).filter(F.col("doc.orderId").isNotNull())
     docs_rows = orders_from_documents(docs, carry=("arrived_at",)).drop("ingested_at")
@@ -162,7 +177,7 @@ def start_upsert_stream(
     winner = F.max(F.struct("arrived_at", "ingest_file_name", *rest)).alias("w")
     latest = docs_rows.groupBy("order_id").agg(winner, F.count(F.lit(1)).alias("versions"))
     out = latest.select("order_id", *[F.col(f"w.{c}").alias(c) for c in fields], "versions")
-    sink = KeyedMerge(wh, table, ["order_id"], buckets=buckets, keep="latest")
+    sink = latest_orders(wh, table)
     sink.create(out.schema)
     return start(out, table, checkpoint_dir(wh, table), sink, output_mode="update", available_now=available_now)
 
@@ -173,23 +188,21 @@ def start_dedupe_stream(
     feed_path: str,
     table: str = "first_deliveries",
     files_per_trigger: int = FILES_PER_TRIGGER,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the first delivery of each orderId: (order_id, file_name, arrived_at).
 
-    Within a micro-batch the earliest arrival wins (ties: smaller file name); across
-    micro-batches and restarts the stored table remembers the orderIds already seen,
-    so each is emitted once. Files arrive in order of their arrival time.
+    The earliest arrival wins (ties: smaller file name), whatever the order in which
+    files are picked up and however they are split into micro-batches.
     """
     docs = valid_documents(stream_feed(spark, feed_path, files_per_trigger)).filter(F.col("doc.orderId").isNotNull())
     deliveries = docs.select(F.col("doc.orderId").alias("order_id"), "file_name", "arrived_at")
-    merge = KeyedMerge(wh, table, ["order_id"], buckets=buckets, keep="first")
-    merge.create(deliveries.schema)
+    sink = first_deliveries(wh, table)
+    sink.create(deliveries.schema)
 
     def first_in_batch(batch_df: DataFrame, batch_id: int) -> None:
         first = batch_df.groupBy("order_id").agg(F.min(F.struct("arrived_at", "file_name")).alias("f"))
-        merge.merge(first.select("order_id", "f.file_name", "f.arrived_at"))
+        sink(first.select("order_id", "f.file_name", "f.arrived_at"), batch_id)
 
     return start(deliveries, table, checkpoint_dir(wh, table), first_in_batch, available_now=available_now)
 
@@ -205,7 +218,7 @@ def start_orders_by_state_stream(
     """Running count of streamed order rows per shipping state."""
     orders = orders_from_documents(valid_documents(stream_feed(spark, feed_path, files_per_trigger)))
     counts = orders.groupBy("shipping_address_state").count()
-    sink = KeyedMerge(wh, table, ["shipping_address_state"], buckets=4, keep="latest")
+    sink = state_counts(wh, table)
     sink.create(counts.schema)
     return start(counts, table, checkpoint_dir(wh, table), sink, output_mode="update", available_now=available_now)
 
@@ -224,7 +237,7 @@ def start_monthly_sales_stream(
     sales = lines.groupBy("submitted_yyyy_mm").agg(
         F.count(F.lit(1)).alias("line_count"), sum_exact(amount).alias("revenue")
     )
-    sink = KeyedMerge(wh, table, ["submitted_yyyy_mm"], buckets=4, keep="latest")
+    sink = monthly_sales(wh, table)
     sink.create(sales.schema)
     return start(sales, table, checkpoint_dir(wh, table), sink, output_mode="update", available_now=available_now)
 

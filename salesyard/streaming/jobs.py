@@ -153,29 +153,25 @@ def upsert_streamed_orders(spark: SparkSession, feed_path: str, files_per_trigge
     """Merge the feed into a keyed orders table where the latest arrival wins."""
     wh = _warehouse(spark, "upsert")
     S.run_to_end(S.start_upsert_stream(spark, wh, feed_path, files_per_trigger=files_per_trigger))
-    wh.refresh("orders_by_id")
-    return wh.table("orders_by_id").drop("_bucket")
+    return S.latest_orders(wh).rows()
 
 
 def dedupe_redelivered_orders(spark: SparkSession, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
     """Keep the first delivery of each order from the feed."""
     wh = _warehouse(spark, "dedupe")
     S.run_to_end(S.start_dedupe_stream(spark, wh, feed_path, files_per_trigger=files_per_trigger))
-    wh.refresh("first_deliveries")
-    return wh.table("first_deliveries").drop("_bucket")
+    return S.first_deliveries(wh).rows()
 
 
 def streaming_orders_by_state(spark: SparkSession, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
     """Running count of streamed orders per shipping state, after the whole feed."""
     wh = _warehouse(spark, "state_counts")
     S.run_to_end(S.start_orders_by_state_stream(spark, wh, feed_path, files_per_trigger=files_per_trigger))
-    wh.refresh("streamed_orders_by_state")
-    return wh.table("streamed_orders_by_state").drop("_bucket")
+    return S.state_counts(wh).rows()
 
 
 def streaming_monthly_sales(spark: SparkSession, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
     """Running line count and revenue per month over the feed, after the whole feed."""
     wh = _warehouse(spark, "monthly_sales")
     S.run_to_end(S.start_monthly_sales_stream(spark, wh, feed_path, files_per_trigger=files_per_trigger))
-    wh.refresh("streamed_monthly_sales")
-    return wh.table("streamed_monthly_sales").drop("_bucket")
+    return S.monthly_sales(wh).rows()

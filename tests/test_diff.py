@@ -1,4 +1,4 @@
-from salesyard.operators.diff import diff_tables
+from salesyard.operators.diff import diff_keyed, diff_tables
 
 
 def test_multiset_differences(spark):
@@ -10,3 +10,11 @@ def test_multiset_differences(spark):
         [("missing", None, 2, 1), ("missing", "z", 3, 1), ("unexpected", "x", 1, 1), ("unexpected", "y", None, 1)], key=repr
     )
     assert diff_tables(actual, actual).count() == 0
+
+
+def test_keyed_diff_with_tolerance(spark):
+    schema = "k string, v double, t string"
+    actual = spark.createDataFrame([("a", 1.0, "x"), ("b", 2.0, "y"), ("c", 3.0, "z")], schema)
+    expected = spark.createDataFrame([("a", 1.005, "x"), ("b", 2.5, "y"), ("d", 4.0, "w")], schema)
+    got = {r["k"]: (r["side"], r["columns"]) for r in diff_keyed(actual, expected, ["k"]).collect()}
+    assert got == {"b": ("changed", ["v"]), "c": ("unexpected", []), "d": ("missing", [])}

@@ -79,3 +79,11 @@ def test_history_closes_versions(spark):
     assert [r["sales_rep_city"] for r in hist] == ["A", "B"]
     assert hist[0]["valid_to"] == hist[1]["valid_from"] and hist[1]["valid_to"] is None
     assert [r["is_current"] for r in hist] == [False, True]
+
+
+def test_long_chains_of_linked_ids_are_one_person(spark):
+    from salesyard.operators.history import resolve_rep_identities
+
+    links = [(f"r{i:02}", n) for i in range(60) for n in (i, i + 1)]
+    rows = resolve_rep_identities(spark.createDataFrame(links, "sales_rep_id string, sales_rep_ssn long")).collect()
+    assert {(r["entity_id"], r["group_ids"], r["group_records"]) for r in rows} == {("r00", 60, 120)}

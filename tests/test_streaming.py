@@ -14,7 +14,7 @@ from salesyard.plans.pipeline import BatchLoad
 from salesyard.sources.feed import parse_documents, read_feed
 from salesyard.sources.tables import BATCH_LOAD, LOAD_ID
 from salesyard.streaming import feed_streams as S
-from salesyard.streaming.sinks import KeyedMerge, LoadTaggedAppend
+from salesyard.streaming.sinks import KeyedAppend, LoadTaggedAppend, load_tag
 
 def _doc(order, state="NC", products=None, submitted="2020-02-01T10:00:00Z", rep="r1"):
     """A made-up order document for the test."""
@@ -71,7 +71,7 @@ def test_orders_stream_keeps_history_and_is_restart_safe(spark, tiny, warehouse,
     assert late["submitted_yyyy_mm"] == "2019-06"
 
 
-def test_replayed_micro_batch_adds_nothing(spark, warehouse, feed_folder):
+def test_replayed_micro_batch_adds_nothing(spark, warehouse, feed_folder, in_stream):
     S.ensure_quarantine(warehouse)
     write_feed_files(spark, feed_folder, [_doc("o1"), "not json"])
     batch = read_feed(spark, feed_folder)
@@ -109,28 +109,59 @@ def test_upsert_latest_arrival_wins_whatever_the_batching(spark, warehouse, feed
     S.run_to_end(S.start_upsert_stream(spark, warehouse, feed_folder, table="one", files_per_trigger=1))
     S.run_to_end(S.start_upsert_stream(spark, warehouse, feed_folder, table="all", files_per_trigger=100))
     for t in ("one", "all"):
-        warehouse.refresh(t)
-        rows = {r["order_id"]: r for r in warehouse.table(t).collect()}
+        rows = {r["order_id"]: r for r in S.latest_orders(warehouse, t).rows().collect()}
         assert rows["o1"]["shipping_address_state"] == "WA" and rows["o1"]["versions"] == 3
         assert rows["o2"]["versions"] == 1
 
 
-def test_keyed_merge_is_idempotent(spark, warehouse):
-    merge = KeyedMerge(warehouse, "kv", ["k"], buckets=4)
-    merge.create(spark.createDataFrame([], "k string, v long").schema)
+@pytest.fixture()
+def in_stream(spark):
+    """Run sinks as a streaming query would."""
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "q1")
+    yield
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+
+
+def test_keyed_append_survives_replay_and_never_rewrites(spark, warehouse, in_stream):
+    sink = KeyedAppend(warehouse, "kv", ["k"])
+    sink.create(spark.createDataFrame([], "k string, v long").schema)
     batch = spark.createDataFrame([("a", 1), (None, 2)], "k string, v long")
-    merge.merge(batch)
-    merge.merge(batch)
-    merge.merge(spark.createDataFrame([("a", 5)], "k string, v long"))
-    warehouse.refresh("kv")
-    assert sorted(map(tuple, merge.rows().select("k", "v").collect()), key=repr) == sorted([("a", 5), (None, 2)], key=repr)
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    assert warehouse.table("kv").count() == 3
+    assert sorted(map(tuple, sink.rows().select("k", "v").collect()), key=repr) == sorted([("a", 5), (None, 2)], key=repr)
+
+
+def test_loads_need_a_query_id(spark):
+    with pytest.raises(RuntimeError):
+        load_tag(spark.range(1), 0)
+
+
+def test_files_much_older_than_the_newest_are_read_after_a_restart(spark, warehouse, feed_folder):
+    write_feed_files(spark, feed_folder, [_doc("new")])
+    S.run_to_end(S.start_dedupe_stream(spark, warehouse, feed_folder))
+    before = set(os.listdir(feed_folder))
+    write_feed_files(spark, feed_folder, [_doc("old")], start=5)
+    for name in set(os.listdir(feed_folder)) - before:
+        long_ago = os.path.getmtime(os.path.join(feed_folder, name)) - 50 * 86_400
+        os.utime(os.path.join(feed_folder, name), (long_ago, long_ago))
+    S.run_to_end(S.start_dedupe_stream(spark, warehouse, feed_folder))
+    assert {r["order_id"] for r in S.first_deliveries(warehouse).rows().collect()} == {"new", "old"}
+
+
+def test_an_earlier_arrival_that_is_picked_up_later_wins(spark, warehouse, feed_folder):
+    write_feed_files(spark, feed_folder, [_doc("o1")], start=9)
+    S.run_to_end(S.start_dedupe_stream(spark, warehouse, feed_folder))
+    earlier = write_feed_files(spark, feed_folder, [_doc("o1")], start=3)
+    S.run_to_end(S.start_dedupe_stream(spark, warehouse, feed_folder))
+    assert [r["file_name"] for r in S.first_deliveries(warehouse).rows().collect()] == [earlier[0][0]]
 
 
 def test_dedupe_keeps_first_delivery(spark, warehouse, feed_folder):
     rows = write_feed_files(spark, feed_folder, [_doc("o1", state="CA"), _doc("o2"), _doc("o1", state="TX")])
     S.run_to_end(S.start_dedupe_stream(spark, warehouse, feed_folder, files_per_trigger=1))
-    warehouse.refresh("first_deliveries")
-    got = {r["order_id"]: r["file_name"] for r in warehouse.table("first_deliveries").collect()}
+    got = {r["order_id"]: r["file_name"] for r in S.first_deliveries(warehouse).rows().collect()}
     assert got == {"o1": rows[0][0], "o2": rows[1][0]}
 
 
