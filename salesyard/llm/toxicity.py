@@ -136,7 +136,7 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def train(labelled: DataFrame, sample: int = 40_000, voters: int = 200, features: int = 2000, least_texts: int = 5) -> Classifier:
+def train(labelled: DataFrame, sample: int = 10_000, voters: int = 200, features: int = 2000, least_texts: int = 5) -> Classifier:
     """Learn from rows of `text` and `toxic` (0 or 1), at most about `sample` of each class.
 
     Voters and features are the stems whose frequencies differ most between the classes.
