@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from salesyard.functions import (
     whole_number_to_int,
 )
 from salesyard.operators import quality
+from salesyard.operators.deliveries import latest_order_lines as _latest_order_lines
 from salesyard.operators.extract import (
     extract_line_items as _extract_line_items,
     extract_orders as _extract_orders,
@@ -42,7 +44,7 @@ from salesyard.operators.products import load_products as _load_products
 from salesyard.operators.products import product_line_items as _product_line_items
 from salesyard.operators.quarantine import bad_batch_lines
 from salesyard.plans import questions as Q
-from salesyard.plans.pipeline import BatchLoad
+from salesyard.plans.pipeline import BatchLoad, stored_star
 from salesyard.schemas import ORDERS
 from salesyard.session import new_run_location
 from salesyard.sources import feed as feed_source
@@ -286,6 +288,10 @@ def new_customers_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.new_customers_by_month(Q.customer_order_summary(all_orders(spark, input_dir)))
 
 
+def customer_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    return Q.customer_retention(all_orders(spark, input_dir))
+
+
 def orders_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.orders_by_month(all_orders(spark, input_dir))
 
@@ -323,6 +329,40 @@ def top_products_by_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.top_products_by_revenue(all_line_items(spark, input_dir), k=10)
 
 
+def frequently_bought_with(spark: SparkSession, input_dir: str) -> DataFrame:
+    return Q.frequently_bought_with(all_line_items(spark, input_dir), k=10)
+
+
+def latest_order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Line items of each order's latest delivery, so repeated deliveries don't count double."""
+    exports = [_extract_line_items(land(export_lines(spark, input_dir, e.table), e)) for e in EXPORTS]
+    return _latest_order_lines(exports, feed_source.valid_documents(feed_table(spark, input_dir)))
+
+
+def answer_from_database(spark: SparkSession, database: str) -> DataFrame:
+    """Answer the business questions from a loaded database; only its stored tables are read.
+
+    Publishes the views ``orders_by_state``, ``sold_price_stats_by_group`` and
+    ``profit_by_rep``. Returns one row per answer: its number of rows, and how many order
+    rows or joined line items they count in all.
+    """
+    star = stored_star(Warehouse(spark, database))
+    answers = {
+        "orders_by_state": (Q.orders_by_state(star.orders), "count"),
+        "sold_price_stats_by_group": (Q.sold_price_stats_by_group(star), "line_count"),
+        "profit_by_rep": (Q.profit_by_rep(star), "line_count"),
+    }
+    totals = [
+        publish_view(rows, name).agg(
+            F.lit(name).alias("answer"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(counted), F.lit(0)).cast("long").alias("counted"),
+        )
+        for name, (rows, counted) in answers.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
 # ---------------------------------------------------------------- integrity reports
 
 

@@ -78,6 +78,34 @@ def new_customers_by_month(summary: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """For customers grouped by the month of their first order: how many order in each later month.
+
+    Orders without a customer or a time are left out. Each customer is first reduced to
+    the set of months with an order, so repeated orders change nothing.
+    """
+    months = (
+        orders.filter(F.col("customer_id").isNotNull() & F.col("submitted_at").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set("submitted_yyyy_mm").alias("months"))
+    )
+    active = months.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+    counts = active.groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    since = (_month_number(F.col("month")) - _month_number(F.col("first_month"))).cast("int")
+    # Every customer is active in the first month, so its count is the group's size.
+    size = F.max(F.when(F.col("month") == F.col("first_month"), F.col("active_customers")))
+    return counts.select(
+        "first_month",
+        since.alias("months_since"),
+        size.over(Window.partitionBy("first_month")).alias("customers"),
+        "active_customers",
+    )
+
+
+def _month_number(yyyy_mm: Column) -> Column:
+    return F.substring_index(yyyy_mm, "-", 1).cast("int") * 12 + F.substring_index(yyyy_mm, "-", -1).cast("int")
+
+
 def approx_distinct_customers_by_state(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per shipping state.
 
@@ -216,6 +244,32 @@ def top_products_by_revenue(line_items: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "revenue")
 
 
+def frequently_bought_with(line_items: DataFrame, k: int = 10) -> DataFrame:
+    """Each product's k partners that share most orders with it, ranked from 1.
+
+    An order counts once per product, however often its lines are repeated. Every pair is
+    counted once, as (smaller id, larger id), and turned round afterwards. Ties go to the
+    smaller partner id.
+    """
+    baskets = line_items.select("order_id", "product_id").dropna().distinct()
+    other = baskets.select("order_id", F.col("product_id").alias("partner_id"))
+    pairs = (
+        baskets.join(other, "order_id")
+        .filter(F.col("product_id") < F.col("partner_id"))
+        .groupBy("product_id", "partner_id")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    turned = pairs.select(
+        F.col("partner_id").alias("product_id"), F.col("product_id").alias("partner_id"), "orders_together"
+    )
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), F.asc("partner_id"))
+    top = pairs.unionByName(turned).withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k)
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
+    return top.join(orders, "product_id").select(
+        "product_id", "partner_id", "orders_together", "product_orders", "position"
+    )
+
+
 # ---------------------------------------------------------------- star join
 
 

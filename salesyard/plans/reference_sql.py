@@ -216,6 +216,7 @@ star AS (
 
 
 def _with(select: str) -> str:
+    """A query over the base tables; one that starts with a comma adds tables of its own."""
     return f"WITH {BASE_CTES.strip()}\n{select}"
 
 
@@ -304,6 +305,19 @@ NEW_CUSTOMERS_BY_MONTH = _with(
 FROM ({_CUSTOMER_SUMMARY}) WHERE first_order_at IS NOT NULL GROUP BY 1"""
 )
 
+CUSTOMER_RETENTION = _with(
+    """, months AS (
+  SELECT DISTINCT customer_id, submitted_yyyy_mm AS month FROM all_orders
+  WHERE customer_id IS NOT NULL AND submitted_at IS NOT NULL
+),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM months GROUP BY customer_id),
+sizes AS (SELECT first_month, count(*) AS customers FROM firsts GROUP BY first_month)
+SELECT first_month,
+  CAST(date_diff('month', CAST(first_month || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS INTEGER) AS months_since,
+  any_value(customers) AS customers, count(*) AS active_customers
+FROM months JOIN firsts USING (customer_id) JOIN sizes USING (first_month) GROUP BY first_month, month"""
+)
+
 ORDERS_BY_MONTH = _with(
     """SELECT submitted_yyyy_mm, count(*) AS order_rows, count(DISTINCT order_id) AS orders
 FROM all_orders GROUP BY submitted_yyyy_mm ORDER BY submitted_yyyy_mm ASC NULLS FIRST"""
@@ -350,6 +364,36 @@ TOP_PRODUCTS_BY_REVENUE = _with(
 FROM ({_PRODUCT_REVENUE}) WHERE revenue IS NOT NULL ORDER BY revenue DESC, product_id LIMIT 10"""
 )
 
+FREQUENTLY_BOUGHT_WITH = _with(
+    """, baskets AS (
+  SELECT DISTINCT order_id, product_id FROM all_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+),
+pairs AS (
+  SELECT a.product_id, b.product_id AS partner_id, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT product_id, partner_id, orders_together,
+  (SELECT count(*) FROM baskets b WHERE b.product_id = pairs.product_id) AS product_orders,
+  CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, partner_id) AS INTEGER) AS position
+FROM pairs QUALIFY position <= 10"""
+)
+
+LATEST_ORDER_LINES = _with(
+    """, deliveries AS (
+  SELECT order_id, ingest_file_name, NULL AS arrived_at,
+    CASE fmt WHEN 'fixed' THEN 0 WHEN 'tab' THEN 1 ELSE 2 END AS age FROM landed
+  UNION ALL SELECT order_id, ingest_file_name, arrived_at, 3 FROM feed_orders
+),
+latest AS (
+  SELECT order_id, ingest_file_name FROM deliveries WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY age DESC, arrived_at DESC NULLS LAST, ingest_file_name DESC) = 1
+)
+SELECT i.order_id, product_id, product_quantity, product_sold_price, i.ingest_file_name
+FROM all_items i LEFT JOIN latest l ON i.order_id = l.order_id
+WHERE i.order_id IS NULL OR i.ingest_file_name = l.ingest_file_name"""
+)
+
 ORPHAN_LINE_ITEMS = _with(
     """SELECT order_id, product_id, ingest_file_name FROM all_items i
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)"""
@@ -583,6 +627,7 @@ BY_QUERY = {
     "sold_price_stats_by_group": SOLD_PRICE_STATS_BY_GROUP,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY,
     "new_customers_by_month": NEW_CUSTOMERS_BY_MONTH,
+    "customer_retention": CUSTOMER_RETENTION,
     "orders_by_month": ORDERS_BY_MONTH,
     "order_totals": ORDER_TOTALS,
     "monthly_sales_by_state": MONTHLY_SALES_BY_STATE,
@@ -590,6 +635,8 @@ BY_QUERY = {
     "sales_by_color_size": SALES_BY_COLOR_SIZE,
     "product_sales_summary": PRODUCT_SALES_SUMMARY,
     "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,
+    "frequently_bought_with": FREQUENTLY_BOUGHT_WITH,
+    "latest_order_lines": LATEST_ORDER_LINES,
     "orphan_line_items": ORPHAN_LINE_ITEMS,
     "orders_unknown_rep": ORDERS_UNKNOWN_REP,
     "orders_without_lines": ORDERS_WITHOUT_LINES,

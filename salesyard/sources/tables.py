@@ -55,14 +55,20 @@ def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
 
 
 class Warehouse:
-    """A database of managed Parquet tables stored under one location."""
+    """A database of managed Parquet tables stored under one location.
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    Without a location the database must exist already.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        self.location = location
         self._schemas: dict[str, T.StructType] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        if location is None:
+            location = spark.catalog.getDatabase(database).locationUri
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        self.location = location
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"

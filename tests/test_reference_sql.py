@@ -14,6 +14,9 @@ ODD_SUBSET = [
     "orders_by_state",
     "sold_price_stats_by_group",
     "profit_by_rep",
+    "customer_retention",
+    "frequently_bought_with",
+    "latest_order_lines",
     "product_sales_summary",
     "quarantine_bad_batch_lines",
     "run_landing_checks",
