@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +93,12 @@ def label_model(votes: np.ndarray, labels: np.ndarray, label_accuracy: float = 0
     for _ in range(rounds):
         share = np.clip(posterior.mean(), 1e-6, 1 - 1e-6)
         rates = [(votes.T @ p + 0.5) / (p.sum() + 1) for p in (posterior, 1 - posterior)]
-        left = votes - np.outer(posterior, rates[0]) - np.outer(1 - posterior, rates[1])
-        spread = np.sqrt((left**2).mean(axis=0)) + 1e-9
-        weight = 1 / np.abs((left.T @ left) / len(left) / np.outer(spread, spread)).sum(axis=0).clip(1)
+        left = np.outer(posterior, rates[1] - rates[0])
+        left += votes
+        left -= rates[1]
+        together = left.T @ left / len(left)
+        spread = np.sqrt(together.diagonal()) + 1e-9
+        weight = 1 / np.abs(together / np.outer(spread, spread)).sum(axis=0).clip(1)
         fired, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
         human = np.where(labels, 1, -1) * np.log(label_accuracy / (1 - label_accuracy))
         odds = votes @ (weight * (fired - silent)) + (weight * silent).sum() + np.log(share / (1 - share)) + human
@@ -158,10 +162,13 @@ def train(labelled: DataFrame, sample: int = 10_000, voters: int = 200, features
 
     wanted = np.sort(best["stem"].to_numpy(np.int64))
     chosen = F.broadcast(texts.sparkSession.createDataFrame(best[["stem"]], "stem long"))
-    present = texts.select("text", F.explode("stems").alias("stem")).join(chosen, "stem").toPandas()
-    rows = texts.select("text", "toxic", "fixed").toPandas().sort_values("text")
-    row, column = np.searchsorted(rows["text"], present["text"]), np.searchsorted(wanted, present["stem"])
-    labels = rows["toxic"].to_numpy(bool)
+    # Arrow tables take a few bytes a value on the driver, rows of Python objects hundreds.
+    present = texts.select("text", F.explode("stems").alias("stem")).join(chosen, "stem").toArrow()
+    rows = texts.select("text", "toxic", "fixed").toArrow().sort_by("text")
+    row = np.searchsorted(rows["text"].to_numpy(), present["text"].to_numpy())
+    column = np.searchsorted(wanted, present["stem"].to_numpy())
+    labels = rows["toxic"].to_numpy() == 1
+    fixed = pc.list_flatten(rows["fixed"]).to_numpy().reshape(len(rows), -1)
 
     leading = np.searchsorted(wanted, best["stem"][best["for_toxic"]].to_numpy(np.int64)[:voters])
     number = np.full(len(wanted), -1)
@@ -169,7 +176,7 @@ def train(labelled: DataFrame, sample: int = 10_000, voters: int = 200, features
     votes = np.zeros((len(rows), len(leading)), bool)
     voting = number[column] >= 0
     votes[row[voting], number[column[voting]]] = True
-    posterior = label_model(np.hstack([votes, np.array(rows["fixed"].tolist(), bool)]), labels)
+    posterior = label_model(np.hstack([votes, fixed]), labels)
     weights, bias = fit_linear(row, column, len(wanted), posterior)
     return Classifier(wanted.view(np.uint64), weights, bias)
 
