@@ -140,17 +140,21 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def train(labelled: DataFrame, sample: int = 10_000, voters: int = 200, features: int = 2000, least_texts: int = 5) -> Classifier:
-    """Learn from rows of `text` and `toxic` (0 or 1), at most about `sample` of each class.
+def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, voters: int = 200, features: int = 2000, least_texts: int = 5) -> Classifier:
+    """Learn from documents whose `doc_id` has a `toxic` label (0 or 1), at most about
+    `sample` of each class.
 
+    The labels are sampled before they meet the texts, so what is broadcast has a fixed
+    size and no text is shuffled.
     Voters and features are the stems whose frequencies differ most between the classes.
     Only those stems of the sampled texts come to the driver.
     """
-    labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {x["toxic"]: x["n"] for x in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {x["toxic"]: x["n"] for x in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return Classifier(np.empty(0, np.uint64), np.empty(0), -30.0)
-    picked = labelled.sampleBy("toxic", {k: min(1.0, sample / n) for k, n in sizes.items()}, seed=1)
+    sampled = labels.sampleBy("toxic", {k: min(1.0, sample / n) for k, n in sizes.items()}, seed=1)
+    picked = documents.join(F.broadcast(sampled), "doc_id").select("text", "toxic")
     texts = saved(picked.mapInArrow(_features, "toxic int, stems array<long>, fixed array<boolean>").withColumn("text", F.monotonically_increasing_id()), "labelled-stems")
 
     sizes = {x["toxic"]: x["n"] for x in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}

@@ -49,12 +49,16 @@ def test_languages_of_odd_texts(spark):
 
 
 def test_toxicity_learns_insults_of_any_language(spark):
+    def labelled(rows):
+        texts = spark.createDataFrame([(i, x) for i, (x, _) in enumerate(rows)], "doc_id long, text string")
+        return texts, spark.createDataFrame([(i, x) for i, (_, x) in enumerate(rows)] + [(0, None)], "doc_id long, toxic int")
+
     rows = [(f"plain words number {i} here", 0) for i in range(60)] + [(f"you grumbolo {i} here", 1) for i in range(30)]
-    model = toxicity.train(spark.createDataFrame([*rows, (None, 0), ("", 0)], "text string, toxic int"))
+    model = toxicity.train(*labelled([*rows, (None, 0), ("", 0)]))
     asked = [(1, "such a grumbolo here"), (2, "plain words"), (3, None), (4, ""), (5, "plain " * 20_000 + "grumbolo")]
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert scores[1] > 0.7 and scores[5] > scores[2] and max(scores[2], scores[3], scores[4]) < 0.5
-    untrained = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
+    untrained = toxicity.train(*labelled([]))
     assert toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), untrained).first()["score"] < 1e-6
 
 
