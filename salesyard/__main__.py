@@ -32,7 +32,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", help="job name, for example build_star_schema or orders_by_state")
     parser.add_argument("input_dir", help="folder holding the delivered tables as <name>.parquet")
     parser.add_argument("--feed", help="folder of delivered feed files, for streaming jobs")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result as Parquet to this path, which must be new")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)
 
@@ -46,7 +46,7 @@ def main(argv=None) -> None:
     else:
         result = fn(spark, args.input_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

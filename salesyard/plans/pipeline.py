@@ -147,7 +147,9 @@ class BatchLoad:
 
     def load_catalog(self, elements: DataFrame) -> int:
         """Write the priced products; return how many elements were dropped."""
-        parsed = parse_product_elements(elements)
+        return self.load_parsed_catalog(parse_product_elements(elements))
+
+    def load_parsed_catalog(self, parsed: DataFrame) -> int:
         self.wh.save(load_products(parsed), "products")
         totals = parsed.agg(F.count(F.lit(1)).alias("all"), F.count_if(is_priced(parsed)).alias("priced")).first()
         stored = self.wh.table("products").count()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesyard.functions.once import project_once
 from salesyard.schemas import CATALOG_ELEMENT
+from salesyard.sources.files import below, relative_name
 
 # Keep text exactly as written apart from entity decoding.
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
@@ -26,7 +27,20 @@ def parse_product_elements(elements: DataFrame, keep=("element_id",)) -> DataFra
     color_adj, size_adj, usd. An absent attribute or element is NULL.
     """
     p = F.from_xml(F.col("xml"), CATALOG_ELEMENT, _XML_OPTIONS).alias("p")
-    return project_once(elements, keep, [p]).select(
+    return _text_fields(project_once(elements, keep, [p]), keep)
+
+
+def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of ``parse_product_elements`` from every ``.xml`` file below a folder, with
+    the file's name relative to it."""
+    files = spark.read.format("xml").options(rowTag="product", **_XML_OPTIONS, **below("*.xml"))
+    elements = files.schema(CATALOG_ELEMENT).load(folder)
+    name = relative_name(F.col("_metadata.file_path"), folder).alias("file_name")
+    return _text_fields(elements.select(name, F.struct(*CATALOG_ELEMENT.names).alias("p")), ["file_name"])
+
+
+def _text_fields(elements: DataFrame, keep) -> DataFrame:
+    return elements.select(
         *keep,
         F.col("p._product_id").alias("product_id"),
         F.col("p.color").alias("color"),

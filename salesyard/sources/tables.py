@@ -110,6 +110,10 @@ class Warehouse:
             df = df.drop(LOAD_ID)
         return df
 
+    def register(self, table: str, path: str) -> None:
+        """Add a table over a Parquet dataset that lies outside the database's location."""
+        self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source="parquet")
+
     def refresh(self, table: str) -> None:
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -142,8 +146,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a path-addressed Parquet dataset."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet dataset to a path that holds nothing yet; existing data is never replaced."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -14,6 +14,8 @@ from salesyard.plans.pipeline import BatchLoad
 from salesyard.sources.feed import parse_documents, read_feed
 from salesyard.sources.tables import BATCH_LOAD, LOAD_ID
 from salesyard.streaming import feed_streams as S
+from salesyard.streaming import jobs as stream_jobs
+from salesyard.streaming.queries import feed_path
 from salesyard.streaming.sinks import KeyedAppend, LoadTaggedAppend, load_tag
 
 def _doc(order, state="NC", products=None, submitted="2020-02-01T10:00:00Z", rep="r1"):
@@ -217,3 +219,14 @@ def test_raw_json_folder_source(spark, scratch):
     q.awaitTermination()
     assert sorted(r["order_id"] for r in seen) == ["o1", "o2"]
     assert all(r["ingest_file_name"].endswith(".json") for r in seen)
+
+
+def test_stored_tables_answer_the_questions(spark, tiny, warehouse):
+    loaded = stream_jobs.full_load(spark, tiny, feed_path(tiny), 1000, warehouse=warehouse)
+    answers = {r["answer"]: r for r in jobs.answer_from_database(spark, loaded.database).collect()}
+    assert answers["orders_by_state"]["counted"] == loaded.table("orders").count()
+    for name, row in answers.items():
+        got = [tuple(r) for r in spark.table(name).collect()]
+        assert len(got) == row["row_count"]
+        assert differences(got, duckdb_rows(tiny, reference_sql.BY_QUERY[name])[1]) == []
+    assert answers["profit_by_rep"]["counted"] == answers["sold_price_stats_by_group"]["counted"] > 0
