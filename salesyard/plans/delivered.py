@@ -28,7 +28,8 @@ def load_delivered_files(spark: SparkSession, folder: str, landing_path: str | N
     The landed rows are written as a dataset at ``landing_path``, which must be new, and all
     later stages read them there. The five tables of the star schema go to a fresh database.
     Columns: file_name, table_name, row_count, amount (quantity times price over the file's
-    lines, NULL for catalogues). A file without rows counts 0.
+    lines, NULL for catalogues). A file without rows counts 0; Spark
+    does not list files of zero bytes, so they have no row.
     """
     database, location = new_run_location(spark, "delivered")
     landing_path = landing_path or f"{location}-landed"

@@ -21,7 +21,7 @@ def relative_name(path: Column, folder: str) -> Column:
 
 
 def file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name) of every file below a folder, empty ones too; no content is read."""
+    """(file_name) of every file below a folder that has any bytes; no content is read."""
     files = spark.read.format("binaryFile").options(**below("*")).load(folder)
     return files.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"))
 
