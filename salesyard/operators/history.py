@@ -21,9 +21,8 @@ VERSION_COLUMNS = (
 )
 
 
-def rep_versions(landed: DataFrame) -> DataFrame:
-    """(sales_rep_id, version, valid_from) with each version's earliest submission time."""
-    submitted = epoch_text_to_timestamp(F.col("submitted_at"))
+def dated_records(landed: DataFrame) -> DataFrame:
+    """(sales_rep_id, version, submitted) of every landed row with a rep and a time."""
     typed = landed.filter(F.col("sales_rep_id").isNotNull()).select(
         "sales_rep_id",
         "sales_rep_first_name",
@@ -33,13 +32,14 @@ def rep_versions(landed: DataFrame) -> DataFrame:
         "sales_rep_state",
         digits_to_int(F.col("sales_rep_zip")).alias("sales_rep_zip"),
         ssn_to_long(F.col("sales_rep_ssn")).alias("sales_rep_ssn"),
-        submitted.alias("submitted"),
-    )
-    return (
-        typed.filter(F.col("submitted").isNotNull())
-        .groupBy("sales_rep_id", *VERSION_COLUMNS)
-        .agg(F.min("submitted").alias("valid_from"))
+        epoch_text_to_timestamp(F.col("submitted_at")).alias("submitted"),
     )
+    return typed.filter(F.col("submitted").isNotNull())
+
+
+def rep_versions(landed: DataFrame) -> DataFrame:
+    """(sales_rep_id, version, valid_from) with each version's earliest submission time."""
+    return dated_records(landed).groupBy("sales_rep_id", *VERSION_COLUMNS).agg(F.min("submitted").alias("valid_from"))
 
 
 def close_versions(versions: DataFrame) -> DataFrame:
@@ -65,6 +65,24 @@ def rep_history(landed: DataFrame) -> DataFrame:
     return close_versions(rep_versions(landed))
 
 
+def rep_periods(landed: DataFrame) -> DataFrame:
+    """What each rep's records said over time: (sales_rep_id, version, valid_from, valid_to).
+
+    Unlike in the history, a version that recurs gets a period each time. Changes are
+    first found within each day and then between what the days leave, so a rep with very
+    many orders is never sorted as a whole. Of versions submitted in the same second, the
+    last in the order of their values counts.
+    """
+    version = F.struct(*VERSION_COLUMNS)
+    times = dated_records(landed).groupBy("sales_rep_id", "submitted").agg(F.max(version).alias("version"))
+    times = times.withColumn("day", F.floor(F.unix_seconds("submitted") / 86400))
+    for within in (["sales_rep_id", "day"], ["sales_rep_id"]):
+        before = F.lag("version").over(Window.partitionBy(*within).orderBy("submitted"))
+        times = times.withColumn("before", before).filter(~F.col("version").eqNullSafe(F.col("before")))
+    until = F.lead("submitted").over(Window.partitionBy("sales_rep_id").orderBy("submitted"))
+    return times.select("sales_rep_id", "version.*", F.col("submitted").alias("valid_from"), until.alias("valid_to"))
+
+
 HISTORY_COLUMNS = (
     "sales_rep_id",
     "sales_rep_first_name",
@@ -87,29 +105,37 @@ class RepHistoryTable:
     table and the new rows, then re-chains the versions: an open version is closed by a
     newer one and the newer becomes current. The result depends only on the set of
     rows merged, so loading year by year equals loading at once, and merging the same
-    export again changes nothing. The merged table is checkpointed before it replaces
-    the old one, so the write never reads the files it overwrites.
+    export again changes nothing. Each merge adds a new edition of the history beside the
+    earlier ones, and the latest edition counts, so a merge that stops halfway loses nothing.
     """
 
     NAME = "sales_rep_scd"
+    EDITION = "edition"
 
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
 
     def merge(self, landed: DataFrame) -> None:
         incoming = rep_versions(landed)
-        if self.wh.exists(self.NAME):
-            old = self.wh.table(self.NAME).select("sales_rep_id", *VERSION_COLUMNS, "valid_from")
-            incoming = (
-                old.unionByName(incoming)
-                .groupBy("sales_rep_id", *VERSION_COLUMNS)
-                .agg(F.min("valid_from").alias("valid_from"))
-            )
-        merged = close_versions(incoming).checkpoint(eager=True)
-        self.wh.save(merged, self.NAME)
+        if not self.wh.exists(self.NAME):
+            first = close_versions(incoming).withColumn(self.EDITION, F.lit(0))
+            self.wh.save(first, self.NAME, (self.EDITION,))
+            return
+        old = self.rows().select("sales_rep_id", *VERSION_COLUMNS, "valid_from")
+        merged = (
+            old.unionByName(incoming)
+            .groupBy("sales_rep_id", *VERSION_COLUMNS)
+            .agg(F.min("valid_from").alias("valid_from"))
+        )
+        edition = F.lit(self.latest_edition() + 1)
+        self.wh.replace_partitions(close_versions(merged).withColumn(self.EDITION, edition), self.NAME)
+
+    def latest_edition(self) -> int:
+        """The number of the edition that counts; 0 for a table without rows."""
+        return self.wh.table(self.NAME).agg(F.coalesce(F.max(self.EDITION), F.lit(0))).first()[0]
 
     def rows(self) -> DataFrame:
-        return self.wh.table(self.NAME).select(*HISTORY_COLUMNS)
+        return self.wh.table(self.NAME).filter(F.col(self.EDITION) == self.latest_edition()).select(*HISTORY_COLUMNS)
 
 
 def resolve_rep_identities(reps: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesyard.functions import (
+    digits_to_int,
     epoch_text_to_timestamp,
     parse_instant,
     price_to_decimal,
+    ssn_to_long,
     utc_date,
     utc_month_key,
     whole_number_to_int,
@@ -49,7 +51,7 @@ from salesyard.schemas import ORDERS
 from salesyard.session import new_run_location
 from salesyard.sources import feed as feed_source
 from salesyard.sources.catalog import parse_product_elements
-from salesyard.sources.exports import read_export_lines
+from salesyard.sources.exports import data_lines, read_export_lines
 from salesyard.sources.tables import Warehouse, publish_view
 
 log = logging.getLogger("salesyard")
@@ -403,9 +405,9 @@ def sales_rep_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def orders_with_rep_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Batch and streamed orders with the rep's name and address as of each submission."""
-    from salesyard.operators.history import rep_history
+    from salesyard.operators.history import rep_periods
 
-    return Q.orders_with_rep_as_of(all_orders(spark, input_dir), rep_history(landed_rows(spark, input_dir)))
+    return Q.orders_with_rep_as_of(all_orders(spark, input_dir), rep_periods(landed_rows(spark, input_dir)))
 
 
 def quarantine_bad_batch_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -487,11 +489,7 @@ def check_ingest_date(spark: SparkSession, input_dir: str, day: str | None = Non
 
 def data_line_count(spark: SparkSession, input_dir: str) -> int:
     """Lines of the three exports that are data, not headers."""
-    total = 0
-    for e in EXPORTS:
-        lines = export_lines(spark, input_dir, e.table)
-        total += (lines.filter(F.col("line_no") != 1) if e.header else lines).count()
-    return total
+    return sum(data_lines(export_lines(spark, input_dir, e.table), e.header).count() for e in EXPORTS)
 
 
 def check_failed_parses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -508,7 +506,7 @@ def check_ssn_flag_count(spark: SparkSession, input_dir: str, expected: int | No
     """Flagged rep records against ``expected`` (default: the manifest's count)."""
     reps = _extract_sales_reps(landed_rows(spark, input_dir))
     if expected is None:
-        expected = manifest(spark, input_dir)["ssn_format"]
+        expected = manifest(spark, input_dir, ["ssn_format"])["ssn_format"]
     return quality.check_flag_count(reps, "_error_ssn_format", expected)
 
 
@@ -523,8 +521,8 @@ def check_month_partitions(spark: SparkSession, input_dir: str, first: str = "20
 def check_row_counts(spark: SparkSession, input_dir: str, expected: Mapping[str, int] | None = None) -> DataFrame:
     """Table sizes after each stage against a manifest of expected counts.
 
-    Without a manifest argument the one delivered beside the inputs
-    (``manifest.json``) is used, or else one counted from the delivered files.
+    Without a manifest argument, counts delivered beside the inputs (``manifest.json``)
+    are used, and those it lacks are counted from the delivered files.
     """
     landed = landed_rows(spark, input_dir)
     per_file = landed.groupBy("ingest_file_name").count()
@@ -556,7 +554,7 @@ def check_row_counts(spark: SparkSession, input_dir: str, expected: Mapping[str,
     observed = cumulative
     for name, df in counts:
         observed = observed.unionByName(df.agg(F.count(F.lit(1)).alias("observed")).select(F.lit(name).alias("column"), "observed"))
-    wanted = expected or manifest(spark, input_dir)
+    wanted = expected or manifest(spark, input_dir, ROW_COUNT_NAMES)
     return quality.row_count_results(observed, {k: wanted[k] for k in ROW_COUNT_NAMES if k in wanted})
 
 
@@ -573,33 +571,35 @@ def delivered_manifest(spark: SparkSession, input_dir: str) -> dict[str, int] |
     return {k: int(v) for k, v in record.asDict().items() if v is not None and not k.startswith("_")}
 
 
-def manifest(spark: SparkSession, input_dir: str) -> dict[str, int]:
-    """Expected counts delivered with the inputs, or counted from the delivered files.
+def manifest(spark: SparkSession, input_dir: str, names: Sequence[str] = (*ROW_COUNT_NAMES, "ssn_format")) -> dict[str, int]:
+    """Expected counts by name: those delivered with the inputs, the others counted.
 
-    The counted manifest uses the raw inputs only: data lines per export, distinct
-    raw record combinations for orders and reps, catalogue elements with a ``usd``
-    amount, and feed payloads that are JSON objects.
+    Counting never uses the extracts that the counts are to check: it takes data lines per
+    export, distinct records of orders and reps among the delivered fields, catalogue
+    elements with a ``usd`` amount, and feed payloads that are JSON objects.
     """
-    delivered = delivered_manifest(spark, input_dir)
-    if delivered is not None:
-        return delivered
-    counts: dict[str, int] = {}
-    running = 0
-    for e, key in zip(EXPORTS, ("batch_2017", "batch_2018", "batch_2019")):
-        lines = export_lines(spark, input_dir, e.table)
-        running += (lines.filter(F.col("line_no") != 1) if e.header else lines).count()
-        counts[key] = running
+    delivered = delivered_manifest(spark, input_dir) or {}
+    counts = {n: delivered[n] for n in names if n in delivered}
+    missing = set(names) - set(counts)
+    if missing & {"batch_2017", "batch_2018", "batch_2019", "line_items"}:
+        y17, y18, y19 = (data_lines(export_lines(spark, input_dir, e.table), e.header).count() for e in EXPORTS)
+        lines = {"batch_2017": y17, "batch_2018": y17 + y18, "batch_2019": y17 + y18 + y19, "line_items": y17 + y18 + y19}
+        counts |= {n: lines[n] for n in missing & set(lines)}
     landed = landed_rows(spark, input_dir)
-    counts["line_items"] = running
-    counts["orders"] = _extract_orders(landed).count()
-    reps = _extract_sales_reps(landed)
-    counts["sales_reps"] = reps.count()
-    counts["ssn_format"] = reps.filter("_error_ssn_format").count()
-    counts["products"] = (
-        catalog_elements(spark, input_dir)
-        .filter(F.regexp_extract("xml", r"<usd>\s*([-+]?[0-9]*\.?[0-9]+)\s*</usd>", 1) != "")
-        .count()
-    )
-    counts["stream"] = feed_table(spark, input_dir).filter(F.json_object_keys("payload").isNotNull()).count()
+    if "orders" in missing:
+        text = ["order_id", "customer_id", "sales_rep_id", *(f"shipping_address_{x}" for x in ("attention", "address", "city", "state"))]
+        typed = [digits_to_int(F.col("shipping_address_zip")), epoch_text_to_timestamp(F.col("submitted_at"))]
+        counts["orders"] = landed.select(*text, *typed).distinct().count()
+    if missing & {"sales_reps", "ssn_format"}:
+        text = ["sales_rep_id", *(f"sales_rep_{x}" for x in ("first_name", "last_name", "address", "city", "state"))]
+        hyphen = F.coalesce(F.col("sales_rep_ssn").contains("-"), F.lit(False)).alias("hyphen")
+        reps = landed.select(*text, digits_to_int(F.col("sales_rep_zip")), ssn_to_long(F.col("sales_rep_ssn")), hyphen).distinct()
+        found = reps.agg(F.count("*").alias("sales_reps"), F.count_if("hyphen").alias("ssn_format")).first()
+        counts |= {n: found[n] for n in missing & {"sales_reps", "ssn_format"}}
+    if "products" in missing:
+        amount = F.regexp_extract("xml", r"<usd>\s*([-+]?[0-9]*\.?[0-9]+)\s*</usd>", 1)
+        counts["products"] = catalog_elements(spark, input_dir).filter(amount != "").count()
+    if "stream" in missing:
+        counts["stream"] = feed_table(spark, input_dir).filter(F.json_object_keys("payload").isNotNull()).count()
     return counts
 

@@ -432,7 +432,7 @@ def duplicate_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_rep_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
+def orders_with_rep_as_of(orders: DataFrame, periods: DataFrame) -> DataFrame:
     """Each order row with the sales-rep version valid when it was submitted.
 
     A version is valid from ``valid_from`` (inclusive) to ``valid_to`` (exclusive,
@@ -443,7 +443,7 @@ def orders_with_rep_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
     a rep, a time, or a version valid at that time keep NULL rep attributes.
     """
     o = orders.select("order_id", "sales_rep_id", "submitted_at", "ingest_file_name")
-    h = history.select(
+    h = periods.select(
         F.col("sales_rep_id").alias("_rep"),
         "sales_rep_first_name",
         "sales_rep_last_name",

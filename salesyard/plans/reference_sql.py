@@ -601,10 +601,31 @@ WINDOW w AS (PARTITION BY sales_rep_id ORDER BY valid_from, sales_rep_first_name
 
 SALES_REP_HISTORY = _with(_REP_HISTORY)
 
+# Every time a rep's records change, also back to what they said before.
+_REP_PERIODS = f"""SELECT sales_rep_id, version, submitted AS valid_from,
+  lead(submitted) OVER (PARTITION BY sales_rep_id ORDER BY submitted) AS valid_to
+FROM (
+  SELECT *, lag(version) OVER (PARTITION BY sales_rep_id ORDER BY submitted) AS before
+  FROM (
+    SELECT sales_rep_id, submitted, version
+    FROM (
+      SELECT sales_rep_id, {_epoch('submitted_at')} AS submitted, {{
+        'first_name': sales_rep_first_name, 'last_name': sales_rep_last_name, 'address': sales_rep_address,
+        'city': sales_rep_city, 'state': sales_rep_state,
+        'zip': {_digits_int('sales_rep_zip')}, 'ssn': {_ssn('sales_rep_ssn')}}} AS version
+      FROM landed WHERE sales_rep_id IS NOT NULL)
+    WHERE submitted IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sales_rep_id, submitted ORDER BY
+      version.first_name DESC NULLS LAST, version.last_name DESC NULLS LAST, version.address DESC NULLS LAST,
+      version.city DESC NULLS LAST, version.state DESC NULLS LAST, version.zip DESC NULLS LAST,
+      version.ssn DESC NULLS LAST) = 1))
+WHERE before IS NULL OR version IS DISTINCT FROM before"""
+
 ORDERS_WITH_REP_AS_OF = _with(
-    f"""SELECT o.order_id, o.sales_rep_id, o.submitted_at, h.sales_rep_first_name, h.sales_rep_last_name,
-  h.sales_rep_city, h.sales_rep_state, h.valid_from, o.ingest_file_name
-FROM all_orders o LEFT JOIN ({_REP_HISTORY}) h
+    f"""SELECT o.order_id, o.sales_rep_id, o.submitted_at, h.version.first_name AS sales_rep_first_name,
+  h.version.last_name AS sales_rep_last_name, h.version.city AS sales_rep_city, h.version.state AS sales_rep_state,
+  h.valid_from, o.ingest_file_name
+FROM all_orders o LEFT JOIN ({_REP_PERIODS}) h
   ON h.sales_rep_id = o.sales_rep_id AND h.valid_from <= o.submitted_at
   AND (h.valid_to IS NULL OR o.submitted_at < h.valid_to)"""
 )

@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from salesyard.operators.history import RepHistoryTable, rep_history, resolve_rep_identities
+from salesyard.operators.history import RepHistoryTable, rep_history, rep_periods, resolve_rep_identities
 from salesyard.operators.landing import EXPORTS, land
 from salesyard.plans import jobs
+from salesyard.schemas import ORDER_FIELDS
 
 
 def test_history_year_by_year_equals_all_at_once(spark, tiny, warehouse):
@@ -65,22 +66,31 @@ def test_identity_resolution_on_delivered_reps(spark, tiny):
     assert got == _union_find(records)
 
 
-def test_history_closes_versions(spark):
-    from salesyard.schemas import ORDER_FIELDS
+def _landed(spark, records):
+    """Landed rows of one rep from (submission time, city)."""
+    rows = []
+    for t, city in records:
+        fields = dict.fromkeys(ORDER_FIELDS) | {"sales_rep_id": "r1", "submitted_at": str(t), "sales_rep_city": city}
+        rows.append((*fields.values(), "f", dt.datetime(2020, 1, 1)))
+    schema = ", ".join(f"{n} string" for n in ORDER_FIELDS) + ", ingest_file_name string, ingested_at timestamp"
+    return spark.createDataFrame(rows, schema)
 
-    def row(t, city):
-        d = dict.fromkeys(ORDER_FIELDS)
-        d.update({"sales_rep_id": "r1", "submitted_at": str(t), "sales_rep_city": city})
-        return tuple(d[n] for n in ORDER_FIELDS) + ("f", dt.datetime(2020, 1, 1))
 
-    schema = ", ".join(f"{n} string" for n in ORDER_FIELDS) + ", ingest_file_name string, ingested_at timestamp"
-    landed = spark.createDataFrame([row(100, "A"), row(200, "B"), row(300, "A")], schema)
+def test_history_closes_versions(spark):
+    landed = _landed(spark, [(100, "A"), (200, "B"), (300, "A")])
     hist = sorted(rep_history(landed).collect(), key=lambda r: r["valid_from"])
     assert [r["sales_rep_city"] for r in hist] == ["A", "B"]
     assert hist[0]["valid_to"] == hist[1]["valid_from"] and hist[1]["valid_to"] is None
     assert [r["is_current"] for r in hist] == [False, True]
 
 
+def test_a_version_that_recurs_has_a_period_each_time(spark):
+    day = 86400
+    landed = _landed(spark, [(100, "A"), (200, "A"), (300, "B"), (day, "B"), (day + 5, "A"), (day + 5, "A"), (3 * day, "A"), (3 * day, None), (4 * day, None)])
+    found = rep_periods(landed).selectExpr("sales_rep_city", "unix_seconds(valid_from)", "unix_seconds(valid_to)").collect()
+    assert sorted(map(tuple, found), key=lambda x: x[1]) == [("A", 100, 300), ("B", 300, day + 5), ("A", day + 5, 4 * day), (None, 4 * day, None)]
+
+
 def test_long_chains_of_linked_ids_are_one_person(spark):
     from salesyard.operators.history import resolve_rep_identities
 

@@ -3,6 +3,7 @@
 import json
 import os
 
+from salesyard.operators.extract import extract_sales_reps, order_records
 from salesyard.plans import jobs
 
 
@@ -32,3 +33,11 @@ def test_wrong_manifest_fails_its_rows(spark, tiny, scratch):
     folder = _inputs_with_manifest(tiny, scratch, wrong)
     rows = {r["column"]: r for r in jobs.check_row_counts(spark, folder).collect()}
     assert not rows["orders"]["passed"] and rows["stream"]["passed"]
+
+
+def test_extracts_that_lose_or_repeat_rows_are_noticed(spark, tiny, monkeypatch):
+    monkeypatch.setattr(jobs, "_extract_orders", lambda landed: order_records(landed))
+    monkeypatch.setattr(jobs, "_extract_sales_reps", lambda landed: extract_sales_reps(landed).filter("not _error_ssn_format"))
+    passed = {r["column"]: r["passed"] for r in jobs.check_row_counts(spark, tiny).collect()}
+    assert {n for n, ok in passed.items() if not ok} == {"orders", "sales_reps"}
+    assert not jobs.check_ssn_flag_count(spark, tiny).first()["passed"]
