@@ -26,13 +26,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.llm.shared import saved
 from salesyard.llm.words import SPACED, hash_column, small_batches
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 2_000_000
 HOT = 0.002
 
@@ -43,23 +44,32 @@ _BLOCK = "doc_ids array<long>, held_out array<boolean>, sizes array<int>, words
 _ANSWERS = "kind string, receiver long, shard int, first binary, second binary"
 
 
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """Numbers below 256 ** width, byte by byte, compressed. Most high bytes are alike."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width].T), 1)
+
+
+def _numbers(data: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+    full = np.zeros((planes.shape[1], 8), np.uint8)
+    full[:, :width] = planes.T
+    return full.view("<i8").ravel()
+
+
 def _narrow(ids: np.ndarray) -> bytes:
-    """40-bit numbers, byte by byte, so that sorted ones compress."""
-    return np.ascontiguousarray(ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].T).tobytes()
+    return _planes(ids, 5)
 
 
 def _wide(data: bytes) -> np.ndarray:
-    full = np.zeros((len(data) // 5, 8), np.uint8)
-    full[:, :5] = np.frombuffer(data, np.uint8).reshape(5, -1).T
-    return full.view("<u8").ravel().astype(np.int64)
+    return _numbers(data, 5)
 
 
-def _ints(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint32).astype(np.int64)
+def _bytes(values: np.ndarray) -> bytes:
+    return _planes(np.ravel(values), 4)
 
 
-def _bytes(values: np.ndarray) -> bytes:
-    return values.astype(np.uint32).tobytes()
+def _ints(data: bytes) -> np.ndarray:
+    return _numbers(data, 4)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +129,8 @@ def _classes(counts: np.ndarray) -> np.ndarray:
 def _count_bigrams(shards: int, hot: np.ndarray):
     def count(key, frame: pd.DataFrame) -> pd.DataFrame:
         shard, answers = int(key[0]), []
-        left, right = (np.concatenate([_wide(x) for x in frame[c]]) for c in ("left", "right"))
+        lefts = [_wide(x) for x in frame["left"]]
+        left, right = np.concatenate(lefts), np.concatenate([_wide(x) for x in frame["right"]])
         counts = np.concatenate([_ints(x) for x in frame["counts"]])
         order = np.lexsort((right, left))
         new = np.ones(len(order), bool)
@@ -132,8 +143,7 @@ def _count_bigrams(shards: int, hot: np.ndarray):
         followers.append(np.bincount(context, total > 2, len(words)))
         table = np.stack([np.bincount(context, total, len(words)), *followers], axis=1)
         at = 0
-        for block, data in zip(frame["block"], frame["left"]):
-            size = len(data) // 5
+        for block, size in zip(frame["block"], map(len, lefts)):
             own = np.unique(left[at : at + size])
             answers.append(("bigrams", block, shard, _bytes(total[which[at : at + size]]), _bytes(table[np.searchsorted(words, own)].T)))
             at += size
