@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesyard.operators.extract import dedup_ignoring, extract_line_items, extract_sales_reps
-from salesyard.plans import jobs
+from salesyard.plans import jobs, pipeline
 from salesyard.plans.pipeline import BatchLoad
 from salesyard.schemas import BATCHED_ORDERS, ORDER_FIELDS
 from salesyard.sources.tables import SchemaMismatchError
@@ -71,6 +71,25 @@ def _landed(spark, rows):
     return spark.createDataFrame(full, schema)
 
 
+def test_a_failed_check_stops_the_load(spark, tiny, warehouse, monkeypatch):
+    monkeypatch.setattr(pipeline, "extract_line_items", lambda landed: extract_line_items(landed).limit(3))
+    with pytest.raises(pipeline.DataCheckError, match="line_items has 3 batch rows"):
+        BatchLoad(spark, warehouse).run(jobs.all_export_lines(spark, tiny), jobs.catalog_elements(spark, tiny))
+    assert warehouse.exists("orders") and not warehouse.exists("products")
+
+
+def test_a_load_that_fails_halfway_leaves_the_table_as_it_was(spark, tiny, warehouse):
+    load = BatchLoad(spark, warehouse)
+    lines = jobs.export_lines(spark, tiny, "fixed_width_orders")
+    load.load_export("fixed_width_orders", lines)
+    before = sorted(map(repr, load.landed().collect()))
+    record = F.when(F.col("line_no") == 100, F.raise_error(F.lit("unreadable line"))).otherwise(F.col("record"))
+    with pytest.raises(Exception, match="unreadable line"):
+        load.load_export("fixed_width_orders", lines.withColumn("record", record))
+    warehouse.refresh("batched_orders")
+    assert sorted(map(repr, load.landed().collect())) == before
+
+
 def test_rep_dedup_keeps_smallest_lineage_and_splits_ssn_formats(spark):
     import datetime as dt
 
