@@ -86,3 +86,14 @@ def test_probabilities_equal_direct_kneser_ney(spark):
         assert row["n_tokens"] == len(own) and row["n_known"] == sum(v in follows for v in own)
     assert ngram_model.score_texts(data.where("doc_id < 0")).count() == 0
     assert ngram_model.score_texts(data.where("held_out")).first()["score"] == 0
+
+
+def test_text_scores_of_odd_tables(spark):
+    def scores(rows):
+        found = ngram_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+        return {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"], r["score"]) for r in found}
+
+    assert scores([]) == {}
+    assert scores([(1, "x y", True), (2, None, True)]) == {1: (3, 0, 0, 0.0), 2: (1, 0, 0, 0.0)}
+    found = scores([(1, None, False), (2, "", True), (None, "a b a", False)])
+    assert found[1] == found[2] and found[1][:3] == (1, 1, 5) and found[None][:3] == (4, 4, 5)
