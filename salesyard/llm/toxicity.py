@@ -7,9 +7,11 @@ on other texts, with the human label as one more voter, and how strongly voters
 beyond that; voters that repeat each other share their weight. A linear classifier on word
 stems then learns the model's posterior labels and scores every text.
 
-A stem is the first 4, 5 or 6 bytes of a word, after A-Z are lower-cased. Null and empty
-texts have no stems and get the classifier's base score. Without labelled rows every text
-scores 0.
+The stems of a word, after A-Z are lower-cased, are the whole word, its beginnings of some
+lengths, and runs of characters inside it if it is long or of a script that may be written
+without spaces. A stem that occurs once, twice, and three or more times in a text counts as
+one, two and three features. Null and empty texts have no stems and get the classifier's
+base score. Without labelled rows every text scores 0.
 """
 
 from __future__ import annotations
@@ -24,12 +26,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.llm.shared import saved
-from salesyard.llm.words import fold, mix, small_batches, text_buffer, word_spans
+from salesyard.llm.words import fold, hash_words, mix, small_batches, text_buffer, word_spans
 
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[97:123] = LETTERS[128:] = True
 
-STEM_BYTES = (4, 5, 6)
+#: Lengths of a word's beginnings.
+STEM_BYTES = (4, 5, 6, 8, 10)
+#: Characters in a run inside words of over LONG_WORD characters, and inside words with
+#: characters of three bytes or more, as in Chinese, Japanese or Thai.
+INNER, INNER_WIDE, LONG_WORD = (5,), (1, 2, 3), 8
+#: A feature is a stem with the times it occurs, up to this, in its lowest two bits.
+MOST_TIMES = 3
+_STEM = np.uint64(2**64 - 4)
+#: Text that is cut into stems at a time; they take many times its size.
+BATCH_BYTES = 1 << 20
 
 LEXICONS = {
     "insults": "idiot moron stupid dumb fool loser clown imbecile jerk",
@@ -44,13 +55,41 @@ PATTERNS = {
 }
 
 
+def _inner_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Start, end and word of the runs of characters inside words, for each length."""
+    number = np.zeros(len(data), np.int32)
+    number[starts] = 1
+    first = np.flatnonzero(LETTERS[data] & (data & 0xC0 != 0x80))
+    word = np.cumsum(number, dtype=np.int32)[first] - 1
+    wide = np.zeros(len(starts), bool)
+    wide[word[data[first] >= 0xE0]] = True
+    long = ~wide & (np.bincount(word, minlength=len(starts)) > LONG_WORD)
+    for chosen, sizes in ((long, INNER), (wide, INNER_WIDE)):
+        own = chosen[word]
+        at, of = first[own], word[own]
+        last = np.minimum(np.append(at[1:], len(data)), ends[of])
+        for size in sizes:
+            whole = np.flatnonzero(of[: len(of) - size + 1] == of[size - 1 :])
+            yield at[whole], last[whole + size - 1], of[whole]
+
+
 def stems(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all stems in a column of texts, with the text each belongs to."""
+    """Hashes of all stems in a column of texts, as often as they occur, with the text each
+    belongs to. The lowest two bits are 0."""
     data, at = text_buffer(column)
+    whole, _ = hash_words(data, LETTERS)
     data = fold(data)
     starts, ends = word_spans(data, LETTERS)
     text = np.searchsorted(at, starts, side="right") - 1
-    key, found, owner = np.zeros(len(starts), np.uint64), [], []
+    found, owner = [whole], [text]
+    for begins, stops, word in _inner_spans(data, starts, ends):
+        key = np.ones(len(begins), np.uint64)
+        for i in range(int((stops - begins).max(initial=0))):
+            more = np.flatnonzero(begins + i < stops)
+            key[more] = (key[more] + data[begins[more] + i] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        found.append(mix(key))
+        owner.append(text[word])
+    key = np.zeros(len(starts), np.uint64)
     for i in range(max(STEM_BYTES)):
         long_enough = ends - starts > i
         starts, ends, text, key = starts[long_enough], ends[long_enough], text[long_enough], key[long_enough]
@@ -58,26 +97,26 @@ def stems(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if i + 1 in STEM_BYTES:
             found.append(mix(key))
             owner.append(text)
-    return np.concatenate(found), np.concatenate(owner)
+    return np.concatenate(found) & _STEM, np.concatenate(owner)
 
 
-def _lexicon_stems() -> dict[str, np.ndarray]:
-    longest = lambda words: [x[: max(STEM_BYTES)] for x in words.split() if len(x) >= min(STEM_BYTES)]
-    return {name: np.array([stems(pa.array([x]))[0][-1] for x in longest(words)], np.uint64) for name, words in LEXICONS.items()}
+def with_times(found: np.ndarray) -> np.ndarray:
+    """The features of one text: each of its stems once for every time it occurs, up to
+    MOST_TIMES."""
+    own, times = np.unique(found, return_counts=True)
+    return np.concatenate([own[times >= n] | np.uint64(n) for n in range(1, MOST_TIMES + 1)])
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled texts as their distinct stems and the fixed voters that fire on them."""
-    lexicons, patterns = _lexicon_stems(), [re.compile(x) for x in PATTERNS.values()]
-    for batch in small_batches(batches, "text"):
+    """Labelled texts as their features and the fixed voters that fire on them."""
+    beginnings = [rf"(?i)(?<![^\W\d_])(?:{'|'.join(x.split())})" for x in LEXICONS.values()]
+    patterns = [re.compile(x) for x in (*beginnings, *PATTERNS.values())]
+    for batch in small_batches(batches, "text", BATCH_BYTES):
         found, owner = stems(batch.column("text"))
         order = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[order], np.arange(1, batch.num_rows))
-        own = [np.unique(x).view(np.int64) for x in np.split(found[order], cuts)]
-        fixed = [
-            [*(bool(np.isin(words, x.view(np.uint64)).any()) for words in lexicons.values()), *(bool(p.search(text or "")) for p in patterns)]
-            for x, text in zip(own, batch.column("text").to_pylist())
-        ]
+        own = [with_times(x).view(np.int64) for x in np.split(found[order], cuts)]
+        fixed = [[bool(p.search(text or "")) for p in patterns] for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.list_(pa.int64())), pa.array(fixed, pa.list_(pa.bool_()))], ["toxic", "stems", "fixed"])
 
 
@@ -120,11 +159,15 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, n_columns: int, targets: n
 
 
 class Classifier:
-    """A weight for each of some stems."""
-
-    def __init__(self, stems_: np.ndarray, weights: np.ndarray, bias: float):
-        order = np.argsort(stems_)
-        self.stems, self.weights, self.bias = stems_[order], weights[order], bias
+    """A weight for each of some features."""
+
+    def __init__(self, features: np.ndarray, weights: np.ndarray, bias: float):
+        self.stems, place = np.unique(features & _STEM, return_inverse=True)
+        self.bias = bias
+        # What a stem adds that occurs so many times.
+        self.weights = np.zeros((len(self.stems), MOST_TIMES + 1))
+        self.weights[place, (features & ~_STEM).astype(int)] = weights
+        self.weights = self.weights.cumsum(axis=1)
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[self.stems >> np.uint64(48)] = True
 
@@ -134,9 +177,9 @@ class Classifier:
         found, owner = found[likely], owner[likely]
         place = np.searchsorted(self.stems, found)
         known = np.flatnonzero(self.stems[np.minimum(place, len(self.stems) - 1)] == found) if len(self.stems) else np.empty(0, int)
-        pairs = np.unique(owner[known] * max(1, len(self.stems)) + place[known])
+        pairs, times = np.unique(owner[known] * max(1, len(self.stems)) + place[known], return_counts=True)
         text, stem = np.divmod(pairs, max(1, len(self.stems)))
-        odds = np.bincount(text, self.weights[stem], len(column)) + self.bias
+        odds = np.bincount(text, self.weights[stem, np.minimum(times, MOST_TIMES)], len(column)) + self.bias
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
@@ -146,8 +189,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, voters:
 
     The labels are sampled before they meet the texts, so what is broadcast has a fixed
     size and no text is shuffled.
-    Voters and features are the stems whose frequencies differ most between the classes.
-    Only those stems of the sampled texts come to the driver.
+    Voters and features are those whose frequencies differ most between the classes.
+    Only those features of the sampled texts come to the driver.
     """
     labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {x["toxic"]: x["n"] for x in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -165,9 +208,9 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, voters:
     best = best.select("stem", (F.col("toxic") / sizes.get(1, 1) > F.col("other") / sizes.get(0, 1)).alias("for_toxic")).toPandas()
 
     wanted = np.sort(best["stem"].to_numpy(np.int64))
-    chosen = F.broadcast(texts.sparkSession.createDataFrame(best[["stem"]], "stem long"))
+    chosen = F.filter("stems", lambda x: x.isin(wanted.tolist()))
     # Arrow tables take a few bytes a value on the driver, rows of Python objects hundreds.
-    present = texts.select("text", F.explode("stems").alias("stem")).join(chosen, "stem").toArrow()
+    present = texts.select("text", F.explode(chosen).alias("stem")).toArrow()
     rows = texts.select("text", "toxic", "fixed").toArrow().sort_by("text")
     row = np.searchsorted(rows["text"].to_numpy(), present["text"].to_numpy())
     column = np.searchsorted(wanted, present["stem"].to_numpy())
@@ -190,7 +233,7 @@ def score(documents: DataFrame, classifier: Classifier) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.score(batch.column("text")))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")

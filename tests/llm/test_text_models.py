@@ -62,6 +62,22 @@ def test_toxicity_learns_insults_of_any_language(spark):
     assert toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), untrained).first()["score"] < 1e-6
 
 
+def test_toxicity_tells_words_of_one_beginning_and_their_number_apart(spark):
+    # Made-up words: toxic texts differ from plain ones only by the end of a long word, by how
+    # often a word occurs, by a short word, or by characters inside a run without spaces.
+    cases = [
+        ("a grumbolonta here", "a grumbolonfe here"),
+        ("fendiro and fendiro", "fendiro and more"),
+        ("you zog", "you are"),
+        ("今日天气很坏蛋啊", "今日天气很晴朗啊"),
+    ]
+    for toxic, plain in cases:
+        rows = [(i, f"{'ab' * (i % 7)} {toxic if i % 3 == 0 else plain}", int(i % 3 == 0)) for i in range(90)]
+        data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        high, low = toxicity.train(data.drop("toxic"), data.drop("text")).score(pa.array([toxic, plain]))
+        assert high > 0.7 and low < 0.5, toxic
+
+
 def test_probabilities_equal_direct_kneser_ney(spark):
     texts = ["a b a b c", "A b", "b c a", "", None, "a a b d", "c d e f g a b"]
     asked = ["a b", "d", "unseen a", "", None]
