@@ -62,8 +62,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     """How many documents of each length to take so that their lengths sum to `budget`,
     or as near below it as can be found.
 
-    The same share of every length is taken first, until the rest is small enough for an
-    exact bounded knapsack: `reached[s]` is the index of the last length that a way to
+    The same share of every length is taken first, then documents too long for the knapsack
+    while they fit, until the rest is small enough for an exact bounded knapsack: `reached[s]` is the index of the last length that a way to
     the sum s needed, and each length is used at most as often as documents are left.
     """
     total = int((lengths * counts).sum())
@@ -78,6 +78,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         more = min(int(counts[i] - taken[i]), (rest - EXACT_WORDS // 2) // int(lengths[i]))
         taken[i] += max(0, more)
         rest -= max(0, more) * int(lengths[i])
+    for i in np.argsort(-lengths, kind="stable"):
+        if lengths[i] > EXACT_WORDS:
+            more = min(int(counts[i] - taken[i]), rest // int(lengths[i]))
+            taken[i] += more
+            rest -= more * int(lengths[i])
     rest = min(rest, EXACT_WORDS)
     reached = np.full(rest + 1, -1, np.int64)
     reached[0] = 0

@@ -42,6 +42,8 @@ def test_budget_is_met_exactly_where_lengths_allow():
         assert (taken >= 0).all() and (taken <= counts).all()
         missing = min(budget, int((lengths * counts).sum())) - int((taken * lengths).sum())
         assert missing == (budget if budget < 3 else 0)
+    assert mixing.fit_budget(np.array([70_000]), np.array([2]), 100_000).tolist() == [1]
+    assert mixing.fit_budget(np.array([30_000, 70_000]), np.array([1, 2]), 100_000).tolist() == [1, 1]
     assert sum(mixing.share_targets([100, 10, 5, 0])) == pytest.approx(172.5)
 
 
