@@ -1,10 +1,11 @@
 """Find personal data by patterns and by the contexts that known values occur in.
 
 Plain patterns find e-mail addresses, IP addresses, payment cards and phone numbers. These
-seeds then teach contexts: the words before and after them. Spark scores contexts and
-values in turns. A context is as good as the share of its values that are known to be of a
-kind; a value is as good as its best context. Numbers that no plain pattern accepts, such
-as a phone number without its country code, are added when they stand in a good context.
+seeds then teach contexts: the word before them, the word after them, and both together.
+Spark scores contexts and values in turns. A context is as good as the share of its values that are known to be of a
+kind; a value is as good as its best context. Values that no plain pattern accepts are added
+when they stand in a good context: numbers such as a phone number without its country code,
+e-mail addresses at a host without a dot or with (at) for @, and IP addresses of version 6.
 
 Null and empty texts have no personal data. Positions count characters, ends exclusive.
 """
@@ -12,6 +13,7 @@ Null and empty texts have no personal data. Positions count characters, ends exc
 from __future__ import annotations
 
 import re
+from ipaddress import AddressValueError, IPv6Address
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,9 +31,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9][0-9() .-]{5,30}[0-9](?![\w-])")
+_ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)*+")
+_IP6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f:]{3,39}+(?![\w:])")
 _BEFORE = re.compile(r"(\S{1,30})\s{0,3}$")
 _AFTER = re.compile(r"\s{0,3}(\S{1,30})")
 
+#: What only addresses of each kind hold when no plain pattern accepts them.
+SIGNS = {"email": "@", "ip": ":"}
 #: Digits that a number of each kind may have when only its context speaks for it.
 DIGITS = {"card": (13, 19), "phone": (7, 12)}
 
@@ -68,27 +74,43 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _is_ip6(text: str) -> bool:
+    try:
+        return bool(IPv6Address(text))
+    except AddressValueError:
+        return False
+
+
+def _value(text: str, kind: str) -> str:
+    """Digits of numbers; addresses with @ and dots, lower-cased."""
+    if kind in DIGITS:
+        return _digits(text)
+    return re.sub(r" ?[(\[]dot[)\]] ?", ".", re.sub(r" ?[(\[]at[)\]] ?", "@", text.lower()))
+
+
 def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Known values and other long numbers, each with the words around it."""
-    taken = sorted((a, b) for _, a, b in spans)
-    found, k = [(kind, a, b) for kind, a, b in spans if kind in DIGITS], 0
-    for m in _NUMBER.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
-            k += 1
-        if k == len(taken) or taken[k][0] >= m.end():
-            found.append((None, *m.span()))
+    """Known values and others that may be of a kind, each with the contexts it stands in."""
+    found = [(kind, a, b, _value(text[a:b], kind)) for kind, a, b in spans]
+    for form, pattern in (("email", _ADDRESS), ("ip", _IP6), ("phone", _NUMBER)):
+        taken, k = sorted((a, b) for _, a, b, _ in found), 0
+        for m in pattern.finditer(text):
+            while k < len(taken) and taken[k][1] <= m.start():
+                k += 1
+            if (k == len(taken) or taken[k][0] >= m.end()) and (form != "ip" or _is_ip6(m[0])):
+                found.append((None, *m.span(), _value(m[0], form)))
     mentions = []
-    for kind, a, b in found:
+    for kind, a, b, value in found:
         before, after = _BEFORE.search(text[max(0, a - 34) : a]), _AFTER.match(text, b)
-        words = [re.sub("[0-9]", "0", x[1].lower()) if x else "" for x in (before, after)]
-        mentions.append({"kind": kind, "start": a, "end": b, "value": _digits(text[a:b]), "context": " _ ".join(words)})
+        left, right = (re.sub("[0-9]", "0", x[1].lower()) if x else "" for x in (before, after))
+        contexts = [f"{left} _ {right}", *([f"{left} _"] if left else []), *([f"_ {right}"] if right else [])]
+        mentions.append({"kind": kind, "start": a, "end": b, "value": value, "contexts": contexts})
     return mentions
 
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-_MENTION = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "context": pa.string()})
+_MENTION = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "contexts": pa.list_(pa.string())})
 _SCANNED = """doc_id long, spans array<struct<kind: string, start: long, end: long>>,
-    mentions array<struct<kind: string, start: long, end: long, value: string, context: string>>"""
+    mentions array<struct<kind: string, start: long, end: long, value: string, contexts: array<string>>>"""
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +139,9 @@ def learn_values(mentions: DataFrame, rounds: int = 3, least_score: float = 0.8,
         reached = edges.where("kind is null").join(good, "context").groupBy("value").agg(F.max(F.struct("score", "found_kind")).alias("best"))
         fits = F.lit(False)
         for kind, (fewest, most) in DIGITS.items():
-            fits = fits | ((F.col("best.found_kind") == kind) & F.length("value").between(fewest, most))
+            fits = fits | ((F.col("best.found_kind") == kind) & F.length("value").between(fewest, most) & F.col("value").rlike("^[0-9]+$"))
+        for kind, sign in SIGNS.items():
+            fits = fits | ((F.col("best.found_kind") == kind) & F.col("value").contains(sign))
         reached = reached.where(fits).select("value", "best.found_kind", "best.score").join(seeds, "value", "left_anti")
         known = saved(seeds.unionByName(reached), "known-values")
     return known.join(seeds, "value", "left_anti").select("value", "found_kind")
@@ -129,7 +153,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scanned = saved(documents.mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     mentions = scanned.select("row", F.inline("mentions"))
-    values = learn_values(mentions)
+    values = learn_values(mentions.select("kind", "value", F.explode("contexts").alias("context")))
     new = mentions.where("kind is null").join(values, "value").groupBy("row")
     new = new.agg(F.collect_list(F.struct(F.col("found_kind").alias("kind"), "start", "end")).alias("added"))
     return scanned.join(new, "row", "left").select("doc_id", "spans", F.coalesce("added", F.expr("slice(spans, 1, 0)")).alias("added"))

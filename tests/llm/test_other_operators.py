@@ -84,6 +84,16 @@ def test_contexts_teach_unseen_numbers(spark):
     assert [tuple(x) for x in found[53]["spans"]] == [("email", 0, 5), ("email", 6, 11), ("ip", 16, 23)]
 
 
+def test_one_side_of_a_value_is_context_enough(spark):
+    # Numbers and addresses are made up; the word after each known value differs.
+    rows = [(i, f"Phone: +1 415 555 01{i:02} w{'abcdefghij'[i]}") for i in range(10)]
+    rows += [(20 + i, f"{'abcdefghij'[i]}x user{i}@example.com wrote") for i in range(10)]
+    rows += [(40 + i, f"host 10.0.0.{i} {'abcdefghij'[i]}y") for i in range(10)]
+    rows += [(90, "Phone: 415 555 0199 rarely"), (91, "then root@localhost wrote"), (92, "host 2001:db8::1 answers"), (93, "at 415 555 0197 or root@elsewhere or 2001:db8::2")]
+    found = {r["doc_id"]: [tuple(x) for x in r["added"]] for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: x for i, x in found.items() if x} == {90: [("phone", 7, 19)], 91: [("email", 5, 19)], 92: [("ip", 5, 16)]}
+
+
 def test_stages_keep_columns_whatever_their_names(spark, tiny):
     rows = [(i, f"the number {i} and words of text {i * i} for the mix", "en", "s", i, "x") for i in range(40)] + [(99, None, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _words int, copies string")
