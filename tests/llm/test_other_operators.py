@@ -76,6 +76,14 @@ def test_licences_in_lines_and_paragraphs(spark):
     assert all(r["dice"] >= 0.8 for r in found)
 
 
+def test_close_notices_keep_their_own_licence(spark):
+    notice = "This {} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    cases = {"GPL-3.0-or-later": ("program", "", "3"), "GPL-2.0-or-later": ("program", "", "2"), "AGPL-3.0-or-later": ("file", "Affero ", "3"), "LGPL-3.0-or-later": ("program", "Lesser ", "3"), "LGPL-2.1-or-later": ("library", "Lesser ", "2.1")}
+    rows = [(name, notice.format(*words)) for name, words in cases.items()]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((x, x) for x in cases)
+
+
 def test_contexts_teach_unseen_numbers(spark):
     known = [(i, f"please call +1 415 555 01{i:02} today") for i in range(20)]
     rows = [*known, (50, "please call 415 555 0199 today"), (51, "order 4155550198 shipped"), (52, None), (53, ".@a.b x@y.z@q.r 1.2.3.4.5 999.1.1.1")]
