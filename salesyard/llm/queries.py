@@ -6,13 +6,20 @@ one row for each row of its table, unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesyard.llm import decontamination, digest_index, language_id, licenses, mixing, near_duplicates, ngram_model, personal_data, toxicity, warc
+from salesyard.llm import clustering, decontamination, digest_index, fingerprints, language_id, licenses, mixing, near_duplicates, ngram_model, personal_data, toxicity, vector_codes, warc
 from salesyard.llm.shared import new_folder, remainder, saved
 
 
+def _digest(numbers) -> str:
+    """SHA-256 of whole numbers, written in decimal and joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -102,3 +109,30 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").withColumn("held_out", remainder(F.col("doc_id"), 5) == 1)
     scored = ngram_model.score_texts(documents)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with its cluster, and how far clusters and all vectors spread."""
+    found, centroids = clustering.cluster(_read(spark, folder, "embeddings"))
+    found = saved(found, "clusters")
+    spread = {x["cluster"]: int(x["spread"]) for x in found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("spread")).collect()}
+    rows = [(c, total, sum(spread.values()), _digest(centroids[c])) for c, total in spread.items()]
+    known = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes_of_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with its code of 16 parts, and the error of all with its label."""
+    found, codebooks = vector_codes.compress(_read(spark, folder, "embeddings"))
+    found = saved(found, "vector-codes")
+    by_label = saved(found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = _digest(x for part in codebooks for entry in part for x in entry)
+    found = found.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and its group of fingerprints that differ in up
+    to three bits from one to the next."""
+    found = fingerprints.similar_fingerprints(_read(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
