@@ -31,5 +31,6 @@ def ssn_to_long(c: Column) -> Column:
 
 def price_to_decimal(c: Column) -> Column:
     """A decimal number rounded half up to cents; NULL if not a number or over 8 integer digits."""
-    wide = F.trim(c).try_cast("decimal(38,18)")
+    # A cast to 18 decimals would round a first time; further digits can't change the cents.
+    wide = F.regexp_replace(F.trim(c), r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
     return F.round(wide, 2).try_cast(PRICE)

@@ -58,14 +58,15 @@ def typed_item_columns():
     ]
 
 
-def line_items_from_documents(docs: DataFrame, loaded_at=None) -> DataFrame:
-    """One line-items row per products element of each valid document."""
-    items = exploded_products(docs, F.col("doc.orderId").alias("order_id"), "file_name")
+def line_items_from_documents(docs: DataFrame, loaded_at=None, carry=()) -> DataFrame:
+    """One line-items row per products element of each valid document, then ``carry``."""
+    items = exploded_products(docs, F.col("doc.orderId").alias("order_id"), "file_name", *carry)
     return items.select(
         "order_id",
         *typed_item_columns(),
         F.col("file_name").alias("ingest_file_name"),
         (loaded_at if loaded_at is not None else F.current_timestamp()).cast("timestamp").alias("ingested_at"),
+        *carry,
     )
 
 

@@ -21,6 +21,8 @@ from salesyard.schemas import PRICE
 
 # List prices keep all their digits in profits.
 EXACT_PRICE = "decimal(24,6)"
+# A HyperLogLog sketch has 2 ** SKETCH_SIZE registers: a standard error of 0.8%.
+SKETCH_SIZE = 14
 
 
 @dataclass(frozen=True)
@@ -106,14 +108,14 @@ def _month_number(yyyy_mm: Column) -> Column:
     return F.substring_index(yyyy_mm, "-", 1).cast("int") * 12 + F.substring_index(yyyy_mm, "-", -1).cast("int")
 
 
-def approx_distinct_customers_by_state(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per shipping state.
+def approx_distinct_customers_by_state(orders: DataFrame) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per shipping state.
 
-    ``relative_sd`` 0.01 keeps the estimate well inside 5% of the exact count; the
-    sketch is a fixed-size buffer per group, merged map-side before the shuffle.
+    The standard error is under 1%, and small states are counted exactly. A sketch never
+    takes more than 16 KB and is merged map-side before the shuffle.
     """
     return orders.groupBy("shipping_address_state").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_sd).alias("approx_customers")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_SIZE)), F.lit(0)).alias("approx_customers")
     )
 
 

@@ -60,17 +60,19 @@ def stream_feed_json_files(spark: SparkSession, path: str, files_per_trigger: in
 def parse_documents(feed: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed document) and ``valid`` (payload is one JSON object).
 
-    A payload is valid when, in brackets, it is a JSON array of one object. The address
+    A payload is valid when, put between a bracket and a mark of its own, it gives a JSON
+    array of one object and that mark: the parser stops after the first complete value, so
+    a payload that ends its array early loses the mark. The address
     and the products are read as text first and parsed on their own, so that an odd value
     there leaves the rest of the document intact: it becomes NULL, and so do the fields of
     a product that is not an object. Each payload is parsed once, even when later filters
     test many of its fields.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", _STRICT)
+    mark = F.xxhash64("payload").cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
     text = F.from_json("payload", FEED_DOCUMENT, _STRICT)
     parsed = project_once(feed, feed.columns, [wrapped.alias("_parts"), text.alias("_text")])
-    # The parser stops after the first value; a single object must also end the payload.
-    single = (F.size("_parts") == 1) & F.col("_parts")[0].startswith("{") & F.col("payload").rlike(r"\}\s*$")
+    single = (F.size("_parts") == 2) & F.get("_parts", F.lit(0)).startswith("{") & (F.get("_parts", F.lit(1)) == mark)
     items = F.from_json("_text.products", "array<string>")
     doc = F.struct(
         *[F.col(f"_text.{f.name}") for f in FEED_DOCUMENT.fields if f.name not in ("shippingAddress", "products")],

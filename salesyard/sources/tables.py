@@ -13,19 +13,28 @@ reloads of the landing table and replay-safe micro-batch appends, without
 changing the caller's session configuration. Spark stages the new files and
 swaps partitions at job commit, so a load that fails before committing leaves the
 table as it was.
+
+Tables partitioned by load are registered over their own folder: dropping a partition takes
+it out of the table and leaves its files. Where loads were folded into one (see
+``salesyard.streaming.compaction``), ``table`` reads either the folded load or the ones it
+replaces, never both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Partition column that tags each row with the load that wrote it.
 LOAD_ID = "load_id"
 # load_id of rows written by the batch load.
 BATCH_LOAD = "batch"
+# Which loads were folded: one row for each time loads of a table were.
+FOLDED = "folded_loads"
+FOLDED_SCHEMA = "number int, table_name string, folded string, replaced array<string>"
 
 
 class SchemaMismatchError(ValueError):
@@ -81,6 +90,8 @@ class Warehouse:
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        if LOAD_ID in partition_by:
+            writer = writer.option("path", f"{self.location}/{table}")
         writer.saveAsTable(self.name(table))
         self._schemas.pop(table, None)
 
@@ -106,9 +117,28 @@ class Warehouse:
     def table(self, table: str, keep_load_id: bool = False) -> DataFrame:
         """Scan a table by name; the load tag is dropped unless asked for."""
         df = self.spark.table(self.name(table))
-        if not keep_load_id and LOAD_ID in df.columns:
-            df = df.drop(LOAD_ID)
-        return df
+        if LOAD_ID not in df.columns:
+            return df
+        if self.exists(FOLDED):
+            df = df.filter(self._is_current(table))
+        return df if keep_load_id else df.drop(LOAD_ID)
+
+    def _is_current(self, table: str) -> Column:
+        """Not a load that a folded one has replaced, nor a folded one that was never recorded."""
+        entries = self.spark.table(self.name(FOLDED)).filter(F.col("table_name") == table)
+        known = entries.agg(F.collect_list("folded").alias("folded"), F.max_by("replaced", "number").alias("replaced")).first()
+        unfolded = ~F.col(LOAD_ID).contains(".folded-")
+        recorded = F.substring_index(LOAD_ID, ".", -1).isin(known["folded"])
+        return (unfolded | recorded) & ~F.col(LOAD_ID).isin(known["replaced"] or [])
+
+    def drop_loads(self, table: str, loads: Sequence[str]) -> None:
+        """Take the partitions of these loads out of a table. Their files stay."""
+        columns = [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
+        stored = self.spark.table(self.name(table)).filter(F.col(LOAD_ID).isin(list(loads))).select(*columns).distinct().collect()
+        value = lambda x: "null" if x is None else "'" + x.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        specs = ["PARTITION (" + ", ".join(f"`{c}` = {value(row[c])}" for c in columns) + ")" for row in stored]
+        for at in range(0, len(specs), 500):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS " + ", ".join(specs[at : at + 500]))
 
     def register(self, table: str, path: str) -> None:
         """Add a table over a Parquet dataset that lies outside the database's location."""
@@ -125,8 +155,6 @@ class Warehouse:
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """One row per table: (table_name, row_count), from one aggregate per table."""
-        from pyspark.sql import functions as F
-
         parts = [
             self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(t).alias("table_name"), "row_count"

@@ -38,7 +38,7 @@ from salesyard.operators.feed_rows import (
 from salesyard.schemas import ORDERS
 from salesyard.sources.feed import parse_documents, stream_feed, valid_documents
 from salesyard.sources.tables import LOAD_ID, Warehouse
-from salesyard.streaming.sinks import KeyedAppend, LoadTaggedAppend
+from salesyard.streaming.sinks import ARRIVED, KeyedAppend, LoadTaggedAppend
 
 FILES_PER_TRIGGER = 1
 QUARANTINE = "feed_quarantine"
@@ -89,7 +89,8 @@ def ensure_quarantine(wh: Warehouse) -> None:
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("valid"))
+    """Valid documents, with their arrival time as the sink takes it."""
+    return parsed.filter(F.col("valid")).withColumn(ARRIVED, F.col("arrived_at"))
 
 
 def latest_orders(wh: Warehouse, table: str = "orders_by_id") -> KeyedAppend:
@@ -119,7 +120,7 @@ def start_orders_stream(
     ensure_quarantine(wh)
     sink = LoadTaggedAppend(
         wh,
-        {"orders": lambda p: orders_from_documents(_valid(p)), QUARANTINE: bad_feed_files},
+        {"orders": lambda p: orders_from_documents(_valid(p), carry=(ARRIVED,)), QUARANTINE: bad_feed_files},
         prepare=parse_documents,
     )
     source = stream_feed(spark, feed_path, files_per_trigger)
@@ -135,7 +136,7 @@ def start_line_items_stream(
 ) -> StreamingQuery:
     """Append one line-items row per ordered product to ``line_items``."""
     sink = LoadTaggedAppend(
-        wh, {"line_items": lambda p: line_items_from_documents(_valid(p))}, prepare=parse_documents
+        wh, {"line_items": lambda p: line_items_from_documents(_valid(p), carry=(ARRIVED,))}, prepare=parse_documents
     )
     source = stream_feed(spark, feed_path, files_per_trigger)
     return start(source, "line_items", checkpoint_dir(wh, "line_items"), sink, available_now=available_now)
@@ -249,6 +250,6 @@ def audit_triggers(wh: Warehouse, table: str = "orders") -> DataFrame:
     return (
         wh.table(table, keep_load_id=True)
         .filter(F.col(LOAD_ID) != BATCH_LOAD)
-        .groupBy(LOAD_ID)
+        .groupBy(F.substring_index(LOAD_ID, ".", -1).alias(LOAD_ID))
         .agg(F.count_distinct("ingest_file_name").alias("files"), F.count(F.lit(1)).alias("order_rows"))
     )

@@ -20,6 +20,7 @@ from salesyard.schemas import LINE_ITEMS, ORDERS
 from salesyard.sources import feed as feed_source
 from salesyard.sources.tables import BATCH_LOAD, LOAD_ID, Warehouse
 from salesyard.streaming import feed_streams as S
+from salesyard.streaming.compaction import compact
 
 FEED_FILES_PER_TRIGGER = S.FILES_PER_TRIGGER
 
@@ -109,6 +110,11 @@ def full_load_with_stream(
     return wh.row_counts(list(STAR_TABLES))
 
 
+def compact_streamed_loads(spark: SparkSession, input_dir: str, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
+    """The whole load, then the streamed loads of closed months folded into one per month."""
+    return compact(full_load(spark, input_dir, feed_path, files_per_trigger))
+
+
 def check_stream_totals(spark: SparkSession, input_dir: str, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
     """After both streams: orders and line items equal batch rows plus what the feed delivered."""
     wh = full_load(spark, input_dir, feed_path, files_per_trigger)

@@ -24,6 +24,11 @@ def full_load_with_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.full_load_with_stream(spark, folder, feed_path(folder), FILES_PER_TRIGGER)
 
 
+def compact_streamed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table and month of arrival, after folding the loads of closed months."""
+    return jobs.compact_streamed_loads(spark, folder, feed_path(folder), FILES_PER_TRIGGER)
+
+
 def check_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the loaded tables hold the batch rows plus what the feed delivered."""
     return jobs.check_stream_totals(spark, folder, feed_path(folder), FILES_PER_TRIGGER)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from salesyard.plans import jobs
+from salesyard.plans.questions import approx_distinct_customers_by_state
 
 
 def test_distinct_customers_within_five_percent(spark, tiny, odd):
@@ -17,6 +18,12 @@ def test_distinct_customers_within_five_percent(spark, tiny, odd):
             assert abs(approx[state] - n) <= 0.05 * n, state
 
 
+def test_small_states_are_counted_exactly(spark):
+    rows = [(f"s{i}", f"c{i}-{j % n}") for i in range(600) for n in [i % 30] for j in range(2 * n)] + [("none", None)]
+    found = approx_distinct_customers_by_state(spark.createDataFrame(rows, "shipping_address_state string, customer_id string"))
+    assert {r[0]: r[1] for r in found.collect()} == {"none": 0} | {f"s{i}": i % 30 for i in range(600) if i % 30}
+
+
 def test_quantiles_within_one_percent_rank(spark, tiny, odd):
     for folder in (tiny, odd):
         prices = sorted(

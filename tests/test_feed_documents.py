@@ -16,7 +16,7 @@ VALID = {
     ' {"orderId":"a","products":[]}\n': 0,
     '{"orderId":"a","products":null}': None,
 }
-INVALID = ['{"orderId":"a"}{"orderId":"b"}', '{"orderId":"a"} junk }', "{'orderId':'a'}", '{"orderId":NaN}', '{"orderId":"a"', "[1]", "7", "", None]
+INVALID = ['{"orderId":"x"}] }', '{"orderId":"x"},"end"] }', '{"orderId":"x"},7', '{"orderId":"a"}{"orderId":"b"}', '{"orderId":"a"} junk }', "{'orderId':'a'}", '{"orderId":NaN}', '{"orderId":"a"', "[1]", "7", "", None]
 
 
 def _feed(spark, payloads):

@@ -36,8 +36,8 @@ def test_zip_and_quantity(spark):
 
 
 def test_price(spark):
-    got = _one(spark, ["1.005", "123456789.00", "99999999.994", "abc", "12", " 4.5 ", "-1.239", None], price_to_decimal)
-    assert got == [Decimal("1.01"), None, Decimal("99999999.99"), None, Decimal("12.00"), Decimal("4.50"), Decimal("-1.24"), None]
+    got = _one(spark, ["1.005", "123456789.00", "99999999.994", "abc", "12", " 4.5 ", "-1.239", None, "1.0049999999999999999"], price_to_decimal)
+    assert got == [Decimal("1.01"), None, Decimal("99999999.99"), None, Decimal("12.00"), Decimal("4.50"), Decimal("-1.24"), None, Decimal("1.00")]
 
 
 def test_ssn(spark):
