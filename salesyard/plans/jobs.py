@@ -45,6 +45,8 @@ from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land, land_al
 from salesyard.operators.products import load_products as _load_products
 from salesyard.operators.products import product_line_items as _product_line_items
 from salesyard.operators.quarantine import bad_batch_lines
+from salesyard.operators.sessions import customer_sessions as _customer_sessions
+from salesyard.plans import customer_months
 from salesyard.plans import questions as Q
 from salesyard.plans.pipeline import BatchLoad, stored_star
 from salesyard.schemas import ORDERS
@@ -341,6 +343,22 @@ def latest_order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return _latest_order_lines(exports, feed_source.valid_documents(feed_table(spark, input_dir)))
 
 
+def customers_in_period(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers of the twelve months up to each month with orders, from monthly sketches.
+
+    Exports and feed are added one after the other, as they would arrive.
+    """
+    wh = _warehouse(spark, "customer_months")
+    for orders in (_extract_orders(landed_rows(spark, input_dir)), feed_orders(feed_table(spark, input_dir))):
+        customer_months.add_orders(wh, orders)
+    return customer_months.customers_in_period(wh, customer_months.periods_ending_each_month(wh))
+
+
+def customer_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sessions of every user, and which led from a view over a click to a purchase."""
+    return _customer_sessions(spark.read.parquet(table_path(input_dir, "events")))
+
+
 def answer_from_database(spark: SparkSession, database: str) -> DataFrame:
     """Answer the business questions from a loaded database; only its stored tables are read.
 

@@ -378,8 +378,7 @@ SELECT product_id, partner_id, orders_together,
 FROM pairs QUALIFY position <= 10"""
 )
 
-LATEST_ORDER_LINES = _with(
-    """, deliveries AS (
+_LATEST_DELIVERIES = """, deliveries AS (
   SELECT order_id, ingest_file_name, NULL AS arrived_at,
     CASE fmt WHEN 'fixed' THEN 0 WHEN 'tab' THEN 1 ELSE 2 END AS age FROM landed
   UNION ALL SELECT order_id, ingest_file_name, arrived_at, 3 FROM feed_orders
@@ -388,12 +387,35 @@ latest AS (
   SELECT order_id, ingest_file_name FROM deliveries WHERE order_id IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY order_id ORDER BY age DESC, arrived_at DESC NULLS LAST, ingest_file_name DESC) = 1
-)
+)"""
+
+LATEST_ORDER_LINES = _with(
+    f"""{_LATEST_DELIVERIES}
 SELECT i.order_id, product_id, product_quantity, product_sold_price, i.ingest_file_name
 FROM all_items i LEFT JOIN latest l ON i.order_id = l.order_id
 WHERE i.order_id IS NULL OR i.ingest_file_name = l.ingest_file_name"""
 )
 
+REFRESH_SALES_BY_MONTH = _with(
+    f"""{_LATEST_DELIVERIES}
+SELECT submitted_yyyy_mm, count(*) AS line_count, count(DISTINCT i.order_id) AS order_count,
+  CAST(sum({_AMOUNT}) AS DECIMAL(38,2)) AS revenue
+FROM all_items i LEFT JOIN latest l ON i.order_id = l.order_id
+WHERE i.order_id IS NULL OR i.ingest_file_name = l.ingest_file_name GROUP BY submitted_yyyy_mm"""
+)
+
+CUSTOMER_SESSIONS = """WITH known AS (SELECT user_id, ts, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+cut AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 24 HOURS, true) AS starts FROM known
+),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM cut
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count,
+  coalesce(len(list_filter(list(ts) FILTER (event_type = 'click'), lambda x:
+    x > min(ts) FILTER (event_type = 'view') AND x < max(ts) FILTER (event_type = 'purchase'))) > 0, false) AS converted
+FROM numbered GROUP BY user_id, session"""
+
 ORPHAN_LINE_ITEMS = _with(
     """SELECT order_id, product_id, ingest_file_name FROM all_items i
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)"""
@@ -658,6 +680,8 @@ BY_QUERY = {
     "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,
     "frequently_bought_with": FREQUENTLY_BOUGHT_WITH,
     "latest_order_lines": LATEST_ORDER_LINES,
+    "refresh_sales_by_month": REFRESH_SALES_BY_MONTH,
+    "customer_sessions": CUSTOMER_SESSIONS,
     "orphan_line_items": ORPHAN_LINE_ITEMS,
     "orders_unknown_rep": ORDERS_UNKNOWN_REP,
     "orders_without_lines": ORDERS_WITHOUT_LINES,

@@ -13,7 +13,9 @@ the arrival time is the file's modification time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesyard.functions.once import project_once
@@ -40,8 +42,16 @@ def stream_feed(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     )
 
 
+def name_below(folder: str, file_path: Column) -> Column:
+    """A file's name relative to a folder it lies in, from its path as Spark reports it."""
+    root = re.sub(r"^[a-z][a-z0-9]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.instr(path, root) + len(root), F.length(path))
+
+
 def stream_feed_json_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Watch a folder of raw JSON documents, one per file, as a feed."""
+    """Watch a folder of raw JSON documents, one per file, as a feed. Files in subfolders
+    count; ``file_name`` is relative to the folder."""
     raw = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -51,7 +61,7 @@ def stream_feed_json_files(spark: SparkSession, path: str, files_per_trigger: in
         .load(path)
     )
     return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        name_below(path, F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("payload"),
     )

@@ -35,6 +35,7 @@ from salesyard.operators.feed_rows import (
     line_items_from_documents,
     orders_from_documents,
 )
+from salesyard.plans.sales_upkeep import SalesByMonth, document_deliveries
 from salesyard.schemas import ORDERS
 from salesyard.sources.feed import parse_documents, stream_feed, valid_documents
 from salesyard.sources.tables import LOAD_ID, Warehouse
@@ -115,6 +116,7 @@ def start_orders_stream(
     feed_path: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
+    read: Callable[[SparkSession, str, int], DataFrame] = stream_feed,
 ) -> StreamingQuery:
     """Append the feed's orders to ``orders``; set unparsable files aside."""
     ensure_quarantine(wh)
@@ -123,7 +125,7 @@ def start_orders_stream(
         {"orders": lambda p: orders_from_documents(_valid(p), carry=(ARRIVED,)), QUARANTINE: bad_feed_files},
         prepare=parse_documents,
     )
-    source = stream_feed(spark, feed_path, files_per_trigger)
+    source = read(spark, feed_path, files_per_trigger)
     return start(source, "orders", checkpoint_dir(wh, "orders"), sink, available_now=available_now)
 
 
@@ -133,12 +135,13 @@ def start_line_items_stream(
     feed_path: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
+    read: Callable[[SparkSession, str, int], DataFrame] = stream_feed,
 ) -> StreamingQuery:
     """Append one line-items row per ordered product to ``line_items``."""
     sink = LoadTaggedAppend(
         wh, {"line_items": lambda p: line_items_from_documents(_valid(p), carry=(ARRIVED,))}, prepare=parse_documents
     )
-    source = stream_feed(spark, feed_path, files_per_trigger)
+    source = read(spark, feed_path, files_per_trigger)
     return start(source, "line_items", checkpoint_dir(wh, "line_items"), sink, available_now=available_now)
 
 
@@ -243,6 +246,27 @@ def start_monthly_sales_stream(
     return start(sales, table, checkpoint_dir(wh, table), sink, output_mode="update", available_now=available_now)
 
 
+def start_sales_stream(
+    spark: SparkSession,
+    sales: SalesByMonth,
+    feed_path: str,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Take up each micro-batch as a load of the monthly sales. A replayed one is a load of
+    the same files, which changes nothing."""
+
+    def add(batch_df: DataFrame, batch_id: int) -> None:
+        parsed = parse_documents(batch_df).persist()
+        try:
+            sales.add(document_deliveries(parsed.filter("valid")), parsed.select("file_name"))
+        finally:
+            parsed.unpersist()
+
+    source = stream_feed(spark, feed_path, files_per_trigger)
+    return start(source, "sales_by_month", checkpoint_dir(sales.wh, "sales_by_month"), add, available_now=available_now)
+
+
 def audit_triggers(wh: Warehouse, table: str = "orders") -> DataFrame:
     """Per micro-batch that appended rows: distinct files and rows it delivered."""
     from salesyard.sources.tables import BATCH_LOAD

@@ -9,13 +9,18 @@ stored result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesyard.functions import line_amount, sum_exact
 from salesyard.operators.diff import diff_tables
 from salesyard.operators.feed_rows import feed_line_items
+from salesyard.operators.landing import EXPORTS, land
 from salesyard.plans import jobs as batch_jobs
-from salesyard.plans.pipeline import STAR_TABLES, BatchLoad
+from salesyard.plans.pipeline import PARTITIONING, STAR_TABLES, BatchLoad
+from salesyard.plans.sales_upkeep import SalesByMonth, export_deliveries
 from salesyard.schemas import LINE_ITEMS, ORDERS
 from salesyard.sources import feed as feed_source
 from salesyard.sources.tables import BATCH_LOAD, LOAD_ID, Warehouse
@@ -110,6 +115,59 @@ def full_load_with_stream(
     return wh.row_counts(list(STAR_TABLES))
 
 
+def stream_order_folder(
+    spark: SparkSession,
+    feed_path: str,
+    files_per_trigger: int = FEED_FILES_PER_TRIGGER,
+    database: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Stream a folder of ``.json`` files, one order each, into ``orders`` and ``line_items``.
+
+    Returns what every file of the folder has given so far: file_name, order_rows,
+    line_rows, amount. Broken files give no rows and are set aside in ``feed_quarantine``;
+    files without any content are passed over, as Spark does not read them.
+    Given a database and location, rows are added to its tables, a restart adds nothing
+    twice, and the next run takes up files that came later.
+    """
+    wh = Warehouse(spark, database, location) if database and location else _warehouse(spark, "order_folder")
+    for table, schema in (("orders", ORDERS), ("line_items", LINE_ITEMS)):
+        if not wh.exists(table):
+            wh.save(spark.createDataFrame([], schema).withColumn(LOAD_ID, F.lit("")), table, PARTITIONING[table])
+    for start in (S.start_orders_stream, S.start_line_items_stream):
+        S.run_to_end(start(spark, wh, feed_path, files_per_trigger, read=feed_source.stream_feed_json_files))
+    wh.refresh("orders")
+    wh.refresh("line_items")
+    return file_totals(wh, feed_path)
+
+
+def file_totals(wh: Warehouse, folder: str) -> DataFrame:
+    """Rows and amount that each file of a folder gave the streamed tables."""
+    found = wh.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = found.select(feed_source.name_below(folder, F.col("_metadata.file_path")).alias("file_name"))
+    amount = line_amount(F.col("product_quantity"), F.col("product_sold_price"))
+    rows = [
+        files.select("file_name", F.lit(1).alias("file"), F.lit(0).alias("order"), F.lit(0).alias("line"), F.lit(None).cast("decimal(17,2)").alias("amount")),
+        streamed_rows(wh, "orders", [F.col("ingest_file_name"), F.lit(0), F.lit(1), F.lit(0), F.lit(None)]),
+        streamed_rows(wh, "line_items", [F.col("ingest_file_name"), F.lit(0), F.lit(0), F.lit(1), amount]),
+    ]
+    totals = reduce(DataFrame.union, rows).groupBy("file_name").agg(
+        F.max("file").alias("file"), F.sum("order").alias("order_rows"), F.sum("line").alias("line_rows"), sum_exact(F.col("amount")).alias("amount")
+    )
+    return totals.filter("file = 1").drop("file")
+
+
+def refresh_sales_by_month(spark: SparkSession, input_dir: str, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
+    """Sales per month after each export and then the feed, as a stream, were taken up."""
+    wh = _warehouse(spark, "sales_by_month")
+    sales = SalesByMonth(wh)
+    for age, export in enumerate(EXPORTS):
+        lines = batch_jobs.export_lines(spark, input_dir, export.table)
+        sales.add(export_deliveries(land(lines, export), age), lines.select("file_name"))
+    S.run_to_end(S.start_sales_stream(spark, sales, feed_path, files_per_trigger))
+    return sales.figures()
+
+
 def compact_streamed_loads(spark: SparkSession, input_dir: str, feed_path: str, files_per_trigger: int = FEED_FILES_PER_TRIGGER) -> DataFrame:
     """The whole load, then the streamed loads of closed months folded into one per month."""
     return compact(full_load(spark, input_dir, feed_path, files_per_trigger))

@@ -24,6 +24,11 @@ def full_load_with_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.full_load_with_stream(spark, folder, feed_path(folder), FILES_PER_TRIGGER)
 
 
+def refresh_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per month, kept up to date over the exports and the feed."""
+    return jobs.refresh_sales_by_month(spark, folder, feed_path(folder), FILES_PER_TRIGGER)
+
+
 def compact_streamed_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per table and month of arrival, after folding the loads of closed months."""
     return jobs.compact_streamed_loads(spark, folder, feed_path(folder), FILES_PER_TRIGGER)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("fixed_width_orders", "tab_orders", "comma_orders", "order_feed", "catalog_xml")
+INPUT_TABLES = ("fixed_width_orders", "tab_orders", "comma_orders", "order_feed", "catalog_xml", "events")
 
 
 def duckdb_rows(input_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

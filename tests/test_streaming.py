@@ -199,26 +199,25 @@ def test_full_load_rerun_over_same_checkpoints_adds_nothing(spark, tiny, warehou
     assert again == first
 
 
-def test_raw_json_folder_source(spark, scratch):
-    from salesyard.sources.feed import stream_feed_json_files
-
-    folder = os.path.join(scratch, "raw")
-    os.makedirs(os.path.join(folder, "2020-02-01"))
-    for i, doc in enumerate([_doc("o1"), '{"orderId": "cut', _doc("o2", products=[])]):
-        path = os.path.join(folder, "2020-02-01", f"order-{i}.json")
-        with open(path, "w") as fh:
-            fh.write(doc)
-        os.utime(path, (1_580_515_200 + i, 1_580_515_200 + i))
-    seen = []
-
-    def collect(batch_df, batch_id):
-        seen.extend(feed_orders(batch_df).select("order_id", "ingest_file_name").collect())
-
-    source = stream_feed_json_files(spark, folder, files_per_trigger=1)
-    q = source.writeStream.foreachBatch(collect).option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start()
-    q.awaitTermination()
-    assert sorted(r["order_id"] for r in seen) == ["o1", "o2"]
-    assert all(r["ingest_file_name"].endswith(".json") for r in seen)
+def _write_json(folder, name, content):
+    path = os.path.join(folder, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as file:
+        file.write(content)
+
+
+def test_folder_of_json_files(spark, scratch):
+    folder, place = f"{scratch}/raw +x", ("json_folder_test", f"{scratch}/wh")
+    files = {"a/o 1+.json": _doc("o1").replace(", ", ",\n"), "a/cut.json": '{"orderId": "cut', "b/ö.json": _doc("o2", products=[]), "empty.json": "", "c.json": _doc("o1", products=[("p", 2, "1.50"), ("q", "null", "3")])}
+    for name, content in files.items():
+        _write_json(folder, name, content)
+    expected = {"a/o 1+.json": (1, 1, 10), "a/cut.json": (0, 0, None), "b/ö.json": (1, 0, None), "c.json": (1, 2, 3)}
+    run = lambda: {r[0]: tuple(r[1:]) for r in stream_jobs.stream_order_folder(spark, folder, 2, *place).collect()}
+    assert run() == expected and run() == expected
+    _write_json(folder, "later/d.json", _doc("o3"))
+    assert run() == expected | {"later/d.json": (1, 1, 10)}
+    stored = spark.table("json_folder_test.orders")
+    assert {r["ingest_file_name"] for r in stored.collect()} == {"a/o 1+.json", "b/ö.json", "c.json", "later/d.json"}
 
 
 def test_stored_tables_answer_the_questions(spark, tiny, warehouse):
