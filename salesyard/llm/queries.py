@@ -82,7 +82,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 3) == 1
     labels = _read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = toxicity.score(documents, toxicity.train(documents, labels))
+    scored = toxicity.score(documents, toxicity.train(documents.where(~held_out), labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -2,16 +2,18 @@
 
 Many voters look at a text: fixed lexicons of insults, threats and profanity, patterns such
 as shouting, and word stems that occur far more often in labelled toxic texts. A generative
-model treats the true label as hidden. It estimates how often each voter fires on toxic and
-on other texts, with the human label as one more voter, and how strongly voters agree
-beyond that; voters that repeat each other share their weight. A linear classifier on word
-stems then learns the model's posterior labels and scores every text.
+model treats the true label as hidden. Over labelled and unlabelled texts, it estimates how
+often each voter fires on toxic and on other ones, with the human label as one more voter,
+and how strongly voters agree beyond that; voters that repeat each other share their weight.
+A linear classifier on word stems then learns the model's posterior labels and scores every
+text. Repeated rows count as often as they occur, and very long texts are cut into stems as
+a whole.
 
 The stems of a word, after A-Z are lower-cased, are the whole word, its beginnings of some
 lengths, and runs of characters inside it if it is long or of a script that may be written
 without spaces. A stem that occurs once, twice, and three or more times in a text counts as
 one, two and three features. Null and empty texts have no stems and get the classifier's
-base score. Without labelled rows every text scores 0.
+base score. Without labelled rows of both classes every text scores 0.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ INNER, INNER_WIDE, LONG_WORD = (5,), (1, 2, 3), 8
 #: A feature is a stem with the times it occurs, up to this, in its lowest two bits.
 MOST_TIMES = 3
 _STEM = np.uint64(2**64 - 4)
+#: Posteriors beyond which an unlabelled text teaches the classifier.
+SURE_TOXIC, SURE_CLEAN = 0.95, 0.001
 #: Text that is cut into stems at a time; they take many times its size.
 BATCH_BYTES = 1 << 20
 
@@ -120,28 +124,32 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.list_(pa.int64())), pa.array(fixed, pa.list_(pa.bool_()))], ["toxic", "stems", "fixed"])
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, label_accuracy: float = 0.999, rounds: int = 10) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, label_accuracy: float = 0.999999, rounds: int = 15) -> np.ndarray:
     """Posterior probability that each text is toxic.
 
-    `votes` has a row for each text and a column for each voter. Expectation maximisation
-    alternates between the voters' firing rates in both classes and the posteriors.
-    Correlations are measured on what the rates leave unexplained.
+    `votes` has a row for each text and a column for each voter; `labels` holds 1, 0 or, for
+    unlabelled texts, -1. Expectation maximisation alternates between the voters' firing
+    rates in both classes and the posteriors. The first rates come from labelled texts alone.
+    Correlations are measured on what the rates leave unexplained; their fourth powers share
+    a vote among voters that repeat each other and leave chance agreement alone.
     """
-    votes = votes.astype(np.float64)
-    posterior = np.where(labels, label_accuracy, 1 - label_accuracy)
+    votes, known = votes.astype(np.float64), labels >= 0
+    human = np.where(known, np.where(labels == 1, 1, -1) * np.log(label_accuracy / (1 - label_accuracy)), 0)
+    posterior, trusted = 1 / (1 + np.exp(-human)), known.astype(np.float64)
     for _ in range(rounds):
-        share = np.clip(posterior.mean(), 1e-6, 1 - 1e-6)
-        rates = [(votes.T @ p + 0.5) / (p.sum() + 1) for p in (posterior, 1 - posterior)]
+        toxic, other = posterior * trusted, (1 - posterior) * trusted
+        rates = (votes.T @ toxic + 0.05) / (toxic.sum() + 0.1), (votes.T @ other + 0.5) / (other.sum() + 1)
         left = np.outer(posterior, rates[1] - rates[0])
         left += votes
         left -= rates[1]
-        together = left.T @ left / len(left)
+        left *= trusted[:, None]
+        together = left.T @ left
         spread = np.sqrt(together.diagonal()) + 1e-9
-        weight = 1 / np.abs(together / np.outer(spread, spread)).sum(axis=0).clip(1)
+        weight = 1 / ((together / np.outer(spread, spread)) ** 4).sum(axis=0).clip(1)
         fired, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
-        human = np.where(labels, 1, -1) * np.log(label_accuracy / (1 - label_accuracy))
+        share = np.clip(toxic.sum() / trusted.sum(), 1e-6, 1 - 1e-6)
         odds = votes @ (weight * (fired - silent)) + (weight * silent).sum() + np.log(share / (1 - share)) + human
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        posterior, trusted = 1 / (1 + np.exp(-np.clip(odds, -30, 30))), np.ones(len(votes))
     return posterior
 
 
@@ -183,49 +191,69 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, voters: int = 200, features: int = 2000, least_texts: int = 5) -> Classifier:
-    """Learn from documents whose `doc_id` has a `toxic` label (0 or 1), at most about
-    `sample` of each class.
-
-    The labels are sampled before they meet the texts, so what is broadcast has a fixed
-    size and no text is shuffled.
-    Voters and features are those whose frequencies differ most between the classes.
-    Only those features of the sampled texts come to the driver.
-    """
-    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(doc_id, toxic) of about `most` labelled documents of each class and as many without
+    a label, whose `toxic` is null."""
     sizes = {x["toxic"]: x["n"] for x in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labelled = labels.sampleBy("toxic", {k: min(1.0, most / n) for k, n in sizes.items()}, seed=1)
     if len(sizes) < 2:
-        return Classifier(np.empty(0, np.uint64), np.empty(0), -30.0)
-    sampled = labels.sampleBy("toxic", {k: min(1.0, sample / n) for k, n in sizes.items()}, seed=1)
-    picked = documents.join(F.broadcast(sampled), "doc_id").select("text", "toxic")
-    texts = saved(picked.mapInArrow(_features, "toxic int, stems array<long>, fixed array<boolean>").withColumn("text", F.monotonically_increasing_id()), "labelled-stems")
+        return labelled.limit(0)
+    drawn = saved(documents.select("doc_id").where("doc_id is not null").sample(min(1.0, most / max(1, documents.count())), seed=2), "drawn-documents")
+    known = labels.join(F.broadcast(drawn), "doc_id").select("doc_id")
+    return labelled.unionByName(drawn.join(F.broadcast(known), "doc_id", "left_anti").withColumn("toxic", F.lit(None).cast("int")))
+
 
-    sizes = {x["toxic"]: x["n"] for x in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+def _telling(texts: DataFrame, most: int, least_texts: int, for_toxic: bool = False) -> np.ndarray:
+    """The stems whose frequencies differ most between toxic and other texts, in order of
+    their hashes. `toxic` may be a probability."""
+    toxic, other = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     counts = texts.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
-    rate = lambda c, k: (F.col(c) + 0.5) / (sizes.get(k, 0) + 1)
-    gain = (rate("toxic", 1) - rate("other", 0)) * F.log(rate("toxic", 1) / rate("other", 0))
-    best = counts.where(F.col("toxic") + F.col("other") >= least_texts).withColumn("gain", gain).orderBy(F.desc("gain"), "stem").limit(features)
-    best = best.select("stem", (F.col("toxic") / sizes.get(1, 1) > F.col("other") / sizes.get(0, 1)).alias("for_toxic")).toPandas()
+    ratio = (F.col("toxic") + 0.5) / (toxic + 1) - (F.col("other") + 0.5) / (other + 1)
+    gain = ratio * F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1)))
+    chosen = counts.where(F.col("toxic") + F.col("other") >= least_texts).where(ratio > 0 if for_toxic else F.lit(True))
+    best = chosen.withColumn("gain", F.round(gain, 9)).orderBy(F.desc("gain"), "stem").limit(most).select("stem").toPandas()
+    return np.sort(best["stem"].to_numpy(np.int64))
 
-    wanted = np.sort(best["stem"].to_numpy(np.int64))
-    chosen = F.filter("stems", lambda x: x.isin(wanted.tolist()))
+
+def _present(texts: DataFrame, rows: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some stems each text holds, as pairs of row and column."""
     # Arrow tables take a few bytes a value on the driver, rows of Python objects hundreds.
-    present = texts.select("text", F.explode(chosen).alias("stem")).toArrow()
+    chosen = F.filter("stems", lambda x: x.isin(stems.tolist()))
+    found = texts.select("text", F.explode(chosen).alias("stem")).toArrow()
+    return np.searchsorted(rows, found["text"].to_numpy()), np.searchsorted(stems, found["stem"].to_numpy())
+
+
+def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, voters: int = 200, features: int = 2000, least_texts: int = 5) -> Classifier:
+    """Learn from documents, some of which have a `toxic` label (0 or 1) under their `doc_id`.
+
+    At most about `sample` documents of each class and as many unlabelled ones are used.
+    They are drawn before they meet the texts, so what is broadcast has a fixed size and no
+    text is shuffled. Voters are stems told by the labels; the label model then judges all
+    texts. The classifier learns from labelled texts and from those about which the model
+    is sure, so it also learns stems that no labelled text holds.
+    """
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    picked = documents.join(F.broadcast(_sample(documents, labels, sample)), "doc_id").select("text", "toxic")
+    texts = saved(picked.mapInArrow(_features, "toxic int, stems array<long>, fixed array<boolean>").withColumn("text", F.monotonically_increasing_id()), "sampled-stems")
     rows = texts.select("text", "toxic", "fixed").toArrow().sort_by("text")
-    row = np.searchsorted(rows["text"].to_numpy(), present["text"].to_numpy())
-    column = np.searchsorted(wanted, present["stem"].to_numpy())
-    labels = rows["toxic"].to_numpy() == 1
-    fixed = pc.list_flatten(rows["fixed"]).to_numpy().reshape(len(rows), -1)
+    truth = rows["toxic"].fill_null(-1).to_numpy()
+    if not {0, 1} <= set(truth.tolist()):
+        return Classifier(np.empty(0, np.uint64), np.empty(0), -30.0)
 
-    leading = np.searchsorted(wanted, best["stem"][best["for_toxic"]].to_numpy(np.int64)[:voters])
-    number = np.full(len(wanted), -1)
-    number[leading] = np.arange(len(leading))
+    number = rows["text"].to_numpy()
+    leading = _telling(texts.where("toxic is not null"), voters, least_texts, for_toxic=True)
     votes = np.zeros((len(rows), len(leading)), bool)
-    voting = number[column] >= 0
-    votes[row[voting], number[column[voting]]] = True
-    posterior = label_model(np.hstack([votes, fixed]), labels)
-    weights, bias = fit_linear(row, column, len(wanted), posterior)
-    return Classifier(wanted.view(np.uint64), weights, bias)
+    votes[_present(texts, number, leading)] = True
+    fixed = pc.list_flatten(rows["fixed"]).to_numpy().reshape(len(rows), -1)
+    posterior = label_model(np.hstack([votes, fixed]), truth)
+
+    used = (truth >= 0) | (posterior > SURE_TOXIC) | (posterior < SURE_CLEAN)
+    number, posterior = number[used], posterior[used]
+    judged = texts.sparkSession.createDataFrame(pa.table({"text": number, "toxic": posterior}))
+    texts = texts.drop("toxic").join(F.broadcast(judged), "text")
+    chosen = _telling(texts, features, least_texts)
+    weights, bias = fit_linear(*_present(texts, number, chosen), len(chosen), posterior)
+    return Classifier(chosen.view(np.uint64), weights, bias)
 
 
 def score(documents: DataFrame, classifier: Classifier) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,31 @@ def test_toxicity_tells_words_of_one_beginning_and_their_number_apart(spark):
         assert high > 0.7 and low < 0.5, toxic
 
 
+def test_label_model_learns_from_unlabelled_texts(spark, monkeypatch):
+    # Made-up texts: toxic ones hold four of forty words, most of which few labels cover.
+    chance = random.Random(2)
+    letters = "bcdfghjklmnpqrstvwxz"
+    word = lambda: "".join(chance.choice(letters) for _ in range(6))
+    bad, plain = [word() for _ in range(40)], [word() for _ in range(300)]
+
+    def text(toxic):
+        return " ".join([*chance.sample(plain, 12), *chance.sample(bad, 4 if toxic else 0)])
+
+    truth = [i % 3 == 0 for i in range(900)]
+    documents = spark.createDataFrame([(i, text(x)) for i, x in enumerate(truth)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(truth[i])) for i in range(120)], "doc_id long, toxic int")
+    asked = pa.array([text(i < 200) for i in range(400)])
+
+    def right():
+        scores = toxicity.train(documents, labels).score(asked)
+        return int(((scores >= 0.7) == (np.arange(400) < 200)).sum())
+
+    with_model = right()
+    monkeypatch.setattr(toxicity, "label_model", lambda votes, labels: np.where(labels < 0, 0.5, labels).astype(float))
+    without = right()
+    assert with_model > without + 10, (with_model, without)
+
+
 def test_probabilities_equal_direct_kneser_ney(spark):
     texts = ["a b a b c", "A b", "b c a", "", None, "a a b d", "c d e f g a b"]
     asked = ["a b", "d", "unseen a", "", None]
