@@ -25,8 +25,8 @@ from salesyard.llm.words import hash_column, small_batches
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_ROUNDS = 2
-#: The knapsack is exact over this many words; seeded documents fill what lies above.
-EXACT_WORDS = 1 << 16
+#: The knapsack is exact over this many words.
+EXACT_WORDS = 1 << 18
 PARTS = 256
 
 
@@ -58,45 +58,25 @@ def share_targets(sizes: list[int], total_share: float = 1.5, weights: tuple[flo
     return targets
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their lengths sum to `budget`,
-    or as near below it as can be found.
+def knapsack(lengths: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length, at most `free`, make the largest sum up to `budget`.
 
-    The same share of every length is taken first, then documents too long for the knapsack
-    while they fit, until the rest is small enough for an exact bounded knapsack: `reached[s]` is the index of the last length that a way to
-    the sum s needed, and each length is used at most as often as documents are left.
+    `reached[s]` is the index of the last length that a way to the sum s needed.
     """
-    total = int((lengths * counts).sum())
-    if total <= budget:
-        return counts.copy()
-    room = min(budget, max(EXACT_WORDS // 2, 2 * int(lengths[0])))
-    taken = np.floor(counts * ((budget - room) / total)).astype(np.int64)
-    rest = budget - int((taken * lengths).sum())
-    for i in np.argsort(-lengths, kind="stable"):
-        if rest <= EXACT_WORDS:
-            break
-        more = min(int(counts[i] - taken[i]), (rest - EXACT_WORDS // 2) // int(lengths[i]))
-        taken[i] += max(0, more)
-        rest -= max(0, more) * int(lengths[i])
-    for i in np.argsort(-lengths, kind="stable"):
-        if lengths[i] > EXACT_WORDS:
-            more = min(int(counts[i] - taken[i]), rest // int(lengths[i]))
-            taken[i] += more
-            rest -= more * int(lengths[i])
-    rest = min(rest, EXACT_WORDS)
-    reached = np.full(rest + 1, -1, np.int64)
+    taken = np.zeros(len(lengths), np.int64)
+    reached = np.full(budget + 1, -1, np.int64)
     reached[0] = 0
-    for i in np.flatnonzero((counts > taken) & (lengths <= rest)):
-        length, free = int(lengths[i]), int(counts[i] - taken[i])
-        before, step, bundle = reached >= 0, 1, free
-        used = np.where(before, 0, free + 1)
-        while bundle > 0 and min(step, bundle) * length <= rest:
+    for i in np.flatnonzero((free > 0) & (lengths <= budget)):
+        length, most = int(lengths[i]), int(free[i])
+        before, step, bundle = reached >= 0, 1, most
+        used = np.where(before, 0, most + 1)
+        while bundle > 0 and min(step, bundle) * length <= budget:
             step = min(step, bundle)
             moved = used[: -step * length] + step
             used[step * length :] = np.minimum(used[step * length :], moved)
             bundle -= step
             step *= 2
-        reached[(used <= free) & ~before] = i
+        reached[(used <= most) & ~before] = i
         if reached[-1] >= 0:
             break
     at = int(np.flatnonzero(reached >= 0)[-1])
@@ -106,6 +86,46 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their lengths sum to `budget`,
+    or as near below it as can be found. `lengths` are sorted.
+
+    Budgets up to EXACT_WORDS are met as nearly as documents allow. Of larger ones, the same
+    share of every length is taken first, leaving room for twenty of the longest. Knapsacks in
+    coarser units then combine long documents, and short ones follow while they fit. In the
+    end, the shortest are given back as far as an exact knapsack can take them again.
+    """
+    total = int((lengths * counts).sum())
+    if total <= budget:
+        return counts.copy()
+    room = max(EXACT_WORDS, 20 * int(lengths[-1]))
+    taken = np.floor(counts * (max(0, budget - room) / total)).astype(np.int64)
+    rest = budget - int((taken * lengths).sum())
+    long = (2 * lengths > EXACT_WORDS) | (np.arange(len(lengths)) >= len(lengths) - 64)
+    while rest > EXACT_WORDS:
+        unit = -(-rest // EXACT_WORDS)
+        free = np.where(long, counts - taken, 0)
+        rounded = [knapsack(x, free, rest // unit) for x in (np.maximum(lengths // unit, 1), -(-lengths // unit))]
+        more = max(rounded, key=lambda x: (x * lengths).sum() if (x * lengths).sum() <= rest else 0)
+        if not 0 < (more * lengths).sum() <= rest:
+            more = 1 * (np.arange(len(lengths)) == np.flatnonzero((free > 0) & (lengths <= rest)).max(initial=-1))
+            if not more.any():
+                break
+        taken += more
+        rest -= int((more * lengths).sum())
+    for i in np.flatnonzero(~long)[::-1]:
+        more = min(int(counts[i] - taken[i]), max(0, rest - EXACT_WORDS // 2) // int(lengths[i]))
+        taken[i] += more
+        rest -= more * int(lengths[i])
+    if rest > EXACT_WORDS:
+        return taken
+    for i in np.flatnonzero((taken > 0) & (lengths <= EXACT_WORDS)):
+        back = min(int(taken[i]), (EXACT_WORDS - rest) // int(lengths[i]))
+        taken[i] -= back
+        rest += back * int(lengths[i])
+    return taken + knapsack(lengths, counts - taken, rest)
+
+
 def _fit(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values("size").reset_index(drop=True)
     target, words = float(frame["target"].iloc[0]), int(frame["source_size"].iloc[0])

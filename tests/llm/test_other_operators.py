@@ -1,5 +1,6 @@
 """Decontamination, mixing, archives, licences and personal data. All rows are made up."""
 
+import itertools
 import random
 
 import numpy as np
@@ -44,9 +45,25 @@ def test_budget_is_met_exactly_where_lengths_allow():
         assert missing == (budget if budget < 3 else 0)
     assert mixing.fit_budget(np.array([70_000]), np.array([2]), 100_000).tolist() == [1]
     assert mixing.fit_budget(np.array([30_000, 70_000]), np.array([1, 2]), 100_000).tolist() == [1, 1]
+    assert mixing.fit_budget(np.array([600_001, 700_001]), np.array([2, 2]), 1_200_002).tolist() == [2, 0]
     assert sum(mixing.share_targets([100, 10, 5, 0])) == pytest.approx(172.5)
 
 
+def test_budgets_of_few_long_documents_equal_a_search_of_all_choices():
+    chance = random.Random(1)
+    for number in range(120):
+        longest = chance.choice([300, 180_000, 3_000_000])
+        lengths = sorted(chance.sample(range(1, longest), 4))
+        counts = [chance.randrange(1, 4) for _ in lengths]
+        budget = chance.randrange(1, 3 * longest)
+        sums = (sum(a * b for a, b in zip(lengths, x)) for x in itertools.product(*[range(n + 1) for n in counts]))
+        best = max(x for x in sums if x <= budget)
+        taken = mixing.fit_budget(np.array(lengths), np.array(counts), budget)
+        assert (taken >= 0).all() and (taken <= counts).all()
+        found = int((taken * lengths).sum())
+        assert found == best if budget <= mixing.EXACT_WORDS else 0.99 * best <= found <= best
+
+
 def test_mix_is_repeatable_and_bounded(spark):
     rows = [(i, "abc"[i % 3] if i % 7 else None, "w " * (i % 9)) for i in range(900)] + [(None, "a", None), (5, "a", "w")]
     sizes = saved(mixing.count_words(spark.createDataFrame(rows, "doc_id long, source string, text string")), "sizes")
@@ -103,12 +120,12 @@ def test_one_side_of_a_value_is_context_enough(spark):
 
 
 def test_stages_keep_columns_whatever_their_names(spark, tiny):
-    rows = [(i, f"the number {i} and words of text {i * i} for the mix", "en", "s", i, "x") for i in range(40)] + [(99, None, None, None, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _words int, copies string")
+    rows = [(i, f"the number {i} and words of text {i * i} for the mix", "en", "s", i, "x", 1) for i in range(40)] + [(99, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _words int, copies string, `a.b` int")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
         kept = saved(stage(spark, docs, tiny), "stage")
-        assert kept.columns[:6] == docs.columns and 0 < kept.count() <= docs.count()
-        assert number == 4 or len(kept.columns) == 6
+        assert kept.columns[:7] == docs.columns and 0 < kept.count() <= docs.count()
+        assert number == 4 or len(kept.columns) == 7
         assert {r["_words"] for r in kept.collect()} <= {*range(40), None}
         assert stage(spark, docs.where("doc_id < 0"), tiny).count() == 0
         docs = kept
