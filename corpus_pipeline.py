@@ -15,9 +15,14 @@ from salesyard.llm.near_duplicates import near_duplicates
 from salesyard.llm.shared import saved
 
 
+def _column(name: str):
+    """A column by its exact name, whatever characters that holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """doc_id and text, with all other columns in `rest`, where no name can clash."""
-    return docs.select("doc_id", "text", F.struct(F.lit(True).alias(" "), *[F.col(f"`{x}`") for x in docs.columns if x not in ("doc_id", "text")]).alias("rest"))
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias(" "), *[_column(x) for x in docs.columns if x not in ("doc_id", "text")]).alias("rest"))
 
 
 def _unpacked(packed: DataFrame, docs: DataFrame, *more) -> DataFrame:
@@ -43,7 +48,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80% of its five-word shingles."""
     copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*map(_column, docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
