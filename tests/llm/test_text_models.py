@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,33 @@ def test_forward_pass_sums_all_segmentations():
         assert logs == pytest.approx(np.log(total))
 
 
+def _log_chance(word, names, chances):
+    """Sum over all segmentations of one word, in exact fractions."""
+    sums = [[Fraction(1)] * chances.shape[1]]
+    for end in range(1, len(word) + 1):
+        own = [(start, names.index(word[start:end])) for start in range(end) if word[start:end] in names]
+        sums.append([sum(sums[start][i] * Fraction(float(chances[n, i])) for start, n in own) for i in range(chances.shape[1])])
+    return [math.log(x.numerator) - math.log(x.denominator) for x in sums[-1]]
+
+
+def test_words_and_pieces_of_any_length_keep_all_segmentations():
+    singles = [b" ", *(x.encode() for x in "abcdef"), *(bytes([x]) for x in "не".encode())]
+    names = [*dict.fromkeys([*singles, b"ab", b"ba", b" abcabcabcabc", b"cabcabcabcabcabcab", "нене".encode(), "енененене".encode()])]
+    chances = np.random.default_rng(1).random((len(names), 2)) * [1e-3, 1e-6]
+    model = L.LanguageModel(["x", "y"], names, chances)
+    words = ["abc" * 15, "не" * 12, "abcabcabcabcdef" * 20, "ab" * 700 + "f", "f" * 90, "a"]
+    for word in words:
+        data, starts, ends = L.split_words(word.encode(), model.pieces)
+        logs = model._log_chances(data, starts, ends - starts).sum(axis=0)
+        assert logs == pytest.approx(_log_chance(b" " + word.encode(), names, chances), rel=1e-9), word[:20]
+    assert len(L.split_words(("f" * 90).encode(), model.pieces)[1]) == 91
+
+
+def test_vocabulary_keeps_long_pieces():
+    pieces = L.read_pieces(L.vocabulary_path())
+    assert max(map(len, pieces)) > 30 and len(pieces) > 40_000
+
+
 def test_languages_of_odd_texts(spark):
     rows = [("the cat and the dog", "en")] * 9 + [("der Hund und die Katze", "de")] * 9 + [("the", None), (None, "en"), ("", "en")]
     documents = spark.createDataFrame(rows, "text string, lang string")
