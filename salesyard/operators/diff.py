@@ -36,26 +36,29 @@ def diff_tables(actual: DataFrame, expected: DataFrame, columns: Sequence[str] |
     )
 
 
-def diff_keyed(actual: DataFrame, expected: DataFrame, keys: Sequence[str], tolerance: float = 0.01) -> DataFrame:
+def diff_keyed(actual: DataFrame, expected: DataFrame, keys: Sequence[str], tolerance: float = 0.01, keep_same: bool = False) -> DataFrame:
     """Compare two tables row by row on ``keys``: missing, unexpected and changed rows.
 
     Numeric columns may differ by up to ``tolerance``; other columns must be equal
     (NULLs equal). One full outer join on the keys; output ``side`` is ``missing``,
-    ``unexpected`` or ``changed`` with the keys and the names of differing columns.
+    ``unexpected`` or ``changed`` with the keys, the names of differing columns, and
+    ``values``: the expected and actual value of those columns, of all columns where one
+    side lacks the key. Keys without a difference come as ``same`` if ``keep_same`` is set.
     """
     from pyspark.sql import types as T
 
     values = [c for c in expected.columns if c not in keys]
-    a = actual.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in values], F.lit(True).alias("_in_a"))
-    e = expected.select(*keys, *[F.col(c).alias(f"_e_{c}") for c in values], F.lit(True).alias("_in_e"))
-    cond = reduce(lambda x, y: x & y, [a[k].eqNullSafe(e[k]) for k in keys])
+    a = actual.select(*[F.col(c).alias(f"_a_{c}") for c in [*keys, *values]], F.lit(True).alias("_in_a"))
+    e = expected.select(*[F.col(c).alias(f"_e_{c}") for c in [*keys, *values]], F.lit(True).alias("_in_e"))
+    cond = reduce(lambda x, y: x & y, [F.col(f"_a_{k}").eqNullSafe(F.col(f"_e_{k}")) for k in keys])
     joined = e.join(a, cond, "full_outer")
     numeric = {f.name for f in expected.schema.fields if isinstance(f.dataType, T.NumericType)}
 
     def differs(c):
         x, y = F.col(f"_a_{c}"), F.col(f"_e_{c}")
         if c in numeric:
-            return ~(x.eqNullSafe(y) | (F.abs(x.cast("double") - y.cast("double")) <= tolerance))
+            near = F.abs(x.cast("double") - y.cast("double")) <= tolerance
+            return ~(x.eqNullSafe(y) | F.coalesce(near, F.lit(False)))
         return ~x.eqNullSafe(y)
 
     changed = F.filter(F.array(*[F.when(differs(c), F.lit(c)) for c in values]), lambda v: v.isNotNull()) if values else F.array()
@@ -63,10 +66,15 @@ def diff_keyed(actual: DataFrame, expected: DataFrame, keys: Sequence[str], tole
         F.when(F.col("_in_a").isNull(), F.lit("missing"))
         .when(F.col("_in_e").isNull(), F.lit("unexpected"))
         .when(F.size(changed) > 0, F.lit("changed"))
+        .otherwise(F.lit("same"))
     )
+    pair = lambda c: F.struct(F.lit(c).alias("column"), F.col(f"_e_{c}").cast("string").alias("expected"), F.col(f"_a_{c}").cast("string").alias("actual"))
     both = F.col("_in_a").isNotNull() & F.col("_in_e").isNotNull()
-    return joined.select(
+    pairs = F.array(*[F.when(~both | differs(c), pair(c)) for c in values])
+    found = joined.select(
         side.alias("side"),
-        *[F.coalesce(e[k], a[k]).alias(k) for k in keys],
+        *[F.coalesce(f"_e_{k}", f"_a_{k}").alias(k) for k in keys],
         F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("columns"),
-    ).filter(F.col("side").isNotNull())
+        (F.filter(pairs, lambda v: v.isNotNull()) if values else pairs).alias("values"),
+    )
+    return found if keep_same else found.filter(F.col("side") != "same")

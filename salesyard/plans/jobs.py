@@ -38,6 +38,7 @@ from salesyard.operators.extract import (
     extract_line_items as _extract_line_items,
     extract_orders as _extract_orders,
     extract_sales_reps as _extract_sales_reps,
+    order_records,
 )
 from salesyard.operators.feed_rows import feed_line_items, feed_lines_with_header, feed_orders, orders_from_documents
 from salesyard.operators.history import resolve_rep_identities
@@ -45,6 +46,7 @@ from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land, land_al
 from salesyard.operators.products import load_products as _load_products
 from salesyard.operators.products import product_line_items as _product_line_items
 from salesyard.operators.quarantine import bad_batch_lines
+from salesyard.operators.repair import repair_orders as _repair_orders
 from salesyard.operators.sessions import customer_sessions as _customer_sessions
 from salesyard.plans import customer_months
 from salesyard.plans import questions as Q
@@ -343,6 +345,12 @@ def latest_order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return _latest_order_lines(exports, feed_source.valid_documents(feed_table(spark, input_dir)))
 
 
+def repair_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One complete record per order, from all exported lines and feed documents."""
+    rows = order_records(landed_rows(spark, input_dir)).unionByName(feed_orders(feed_table(spark, input_dir)))
+    return _repair_orders(rows)
+
+
 def customers_in_period(spark: SparkSession, input_dir: str) -> DataFrame:
     """Customers of the twelve months up to each month with orders, from monthly sketches.
 

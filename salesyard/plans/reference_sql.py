@@ -305,6 +305,44 @@ NEW_CUSTOMERS_BY_MONTH = _with(
 FROM ({_CUSTOMER_SUMMARY}) WHERE first_order_at IS NOT NULL GROUP BY 1"""
 )
 
+_HEADER_TEXTS = [
+    "customer_id",
+    "sales_rep_id",
+    "shipping_address_attention",
+    "shipping_address_address",
+    "shipping_address_city",
+    "shipping_address_state",
+]
+_HEADER_COLUMNS = [*_HEADER_TEXTS, "shipping_address_zip", "submitted_at"]
+
+
+def _repaired(name: str) -> str:
+    """The value most rows of an order hold, and whether they differ."""
+    longer = f"length({name}) DESC, " if name in _HEADER_TEXTS else ""
+    return f"""{name}_votes AS (
+  SELECT order_id, {name}, count(*) AS n FROM headers GROUP BY ALL
+),
+{name}_best AS (
+  SELECT order_id, first({name} ORDER BY {name} IS NULL, n DESC, {longer}{name}) AS {name},
+    CAST(count(*) > 1 AS INTEGER) AS differs
+  FROM {name}_votes GROUP BY order_id
+)"""
+
+
+REPAIR_ORDERS = _with(
+    f""", headers AS (
+  SELECT order_id, {", ".join(_HEADER_TEXTS)}, {_digits_int("shipping_address_zip")} AS shipping_address_zip,
+    {_epoch("submitted_at")} AS submitted_at
+  FROM landed WHERE order_id IS NOT NULL
+  UNION ALL
+  SELECT order_id, {", ".join(_HEADER_COLUMNS)} FROM feed_orders WHERE order_id IS NOT NULL
+),
+{", ".join(map(_repaired, _HEADER_COLUMNS))}
+SELECT order_id, {", ".join(_HEADER_COLUMNS)}, {_month("submitted_at")} AS submitted_yyyy_mm,
+  {" + ".join(f"{x}_best.differs" for x in _HEADER_COLUMNS)} AS repaired
+FROM customer_id_best {" ".join(f"JOIN {x}_best USING (order_id)" for x in _HEADER_COLUMNS[1:])}"""
+)
+
 CUSTOMER_RETENTION = _with(
     """, months AS (
   SELECT DISTINCT customer_id, submitted_yyyy_mm AS month FROM all_orders
@@ -680,6 +718,7 @@ BY_QUERY = {
     "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,
     "frequently_bought_with": FREQUENTLY_BOUGHT_WITH,
     "latest_order_lines": LATEST_ORDER_LINES,
+    "repair_orders": REPAIR_ORDERS,
     "refresh_sales_by_month": REFRESH_SALES_BY_MONTH,
     "customer_sessions": CUSTOMER_SESSIONS,
     "orphan_line_items": ORPHAN_LINE_ITEMS,

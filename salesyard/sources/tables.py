@@ -41,8 +41,9 @@ class SchemaMismatchError(ValueError):
     """Raised when rows do not have the target table's column names and types."""
 
 
-def schema_differences(actual: T.StructType, expected: T.StructType) -> list[str]:
-    """Human-readable differences in names and types, ignoring order and nullability."""
+def schema_differences(actual: T.StructType, expected: T.StructType, strict: bool = False) -> list[str]:
+    """Human-readable differences in names and types; if ``strict``, also in the columns'
+    order and nullability."""
     have = {f.name: f.dataType for f in actual.fields}
     want = {f.name: f.dataType for f in expected.fields}
     problems = [f"missing column {n}" for n in want if n not in have]
@@ -52,6 +53,15 @@ def schema_differences(actual: T.StructType, expected: T.StructType) -> list[str
         for n in want
         if n in have and have[n] != want[n]
     ]
+    if strict:
+        if [n for n in have if n in want] != [n for n in want if n in have]:
+            problems.append(f"columns are in the order {', '.join(have)}, expected {', '.join(want)}")
+        nullable = {f.name: f.nullable for f in actual.fields}
+        problems += [
+            f"column {f.name} is {'nullable' if nullable[f.name] else 'not nullable'}, expected the opposite"
+            for f in expected.fields
+            if f.name in have and nullable[f.name] != f.nullable
+        ]
     return problems
 
 

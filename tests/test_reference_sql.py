@@ -17,6 +17,7 @@ ODD_SUBSET = [
     "customer_retention",
     "frequently_bought_with",
     "latest_order_lines",
+    "repair_orders",
     "customer_sessions",
     "product_sales_summary",
     "quarantine_bad_batch_lines",
