@@ -43,6 +43,7 @@ from salesyard.operators.extract import (
 from salesyard.operators.feed_rows import feed_line_items, feed_lines_with_header, feed_orders, orders_from_documents
 from salesyard.operators.history import resolve_rep_identities
 from salesyard.operators.landing import EXPORTS, EXPORTS_BY_TABLE, land, land_all, raw_fields
+from salesyard.operators.levels import revenue_levels
 from salesyard.operators.products import load_products as _load_products
 from salesyard.operators.products import product_line_items as _product_line_items
 from salesyard.operators.quarantine import bad_batch_lines
@@ -318,6 +319,11 @@ def monthly_sales_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.monthly_sales_by_state(all_sales_lines(spark, input_dir))
 
 
+def revenue_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Periods in which a product's monthly revenue kept its level, for every product."""
+    return revenue_levels(Q.monthly_revenue_by_product(all_sales_lines(spark, input_dir)))
+
+
 def rep_sales_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.rep_sales_by_month(all_sales_lines(spark, input_dir))
 

@@ -179,6 +179,12 @@ def monthly_sales_by_state(lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_by_product(lines: DataFrame) -> DataFrame:
+    """Exact revenue per (product, month)."""
+    amount = line_amount(F.col("product_quantity"), F.col("product_sold_price"))
+    return lines.groupBy("product_id", "submitted_yyyy_mm").agg(sum_exact(amount).alias("revenue"))
+
+
 def rep_sales_by_month(lines: DataFrame) -> DataFrame:
     """Lines and exact revenue per (sales rep, month)."""
     amount = line_amount(F.col("product_quantity"), F.col("product_sold_price"))
