@@ -73,6 +73,25 @@ def test_orders_stream_keeps_history_and_is_restart_safe(spark, tiny, warehouse,
     assert late["submitted_yyyy_mm"] == "2019-06"
 
 
+def _stages(spark, query):
+    """The number of tasks of every stage of a query's jobs, by job."""
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup(str(query.runId))]
+    return [[status.getStageInfo(stage).numTasks for stage in job.stageIds] for job in jobs]
+
+
+@pytest.mark.parametrize("start", ["start_orders_stream"])
+def test_a_file_takes_one_job(spark, tiny, warehouse, scratch, start):
+    jobs.build_star_schema(spark, tiny, warehouse.database, warehouse.location)
+    folder = f"{scratch}/feed"
+    write_feed_files(spark, folder, [_doc(f"o{i}") for i in range(3)])
+    query = getattr(S, start)(spark, warehouse, folder, files_per_trigger=1)
+    S.run_to_end(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    # One more may look up files when the query starts.
+    assert len(_stages(spark, query)) <= 4
+
+
 def test_replayed_micro_batch_adds_nothing(spark, warehouse, feed_folder, in_stream):
     S.ensure_quarantine(warehouse)
     write_feed_files(spark, feed_folder, [_doc("o1"), "not json"])
