@@ -80,7 +80,7 @@ def _stages(spark, query):
     return [[status.getStageInfo(stage).numTasks for stage in job.stageIds] for job in jobs]
 
 
-@pytest.mark.parametrize("start", ["start_orders_stream"])
+@pytest.mark.parametrize("start", ["start_orders_stream", "start_line_items_stream"])
 def test_a_file_takes_one_job(spark, tiny, warehouse, scratch, start):
     jobs.build_star_schema(spark, tiny, warehouse.database, warehouse.location)
     folder = f"{scratch}/feed"
