@@ -92,6 +92,20 @@ def test_a_file_takes_one_job(spark, tiny, warehouse, scratch, start):
     assert len(_stages(spark, query)) <= 4
 
 
+def test_many_small_files_are_listed_in_few_tasks_and_stored_in_few_files(spark, scratch, warehouse):
+    for i in range(60):
+        _write_json(f"{scratch}/in", f"{i}.json", _doc(f"o{i}"))
+    queries = []
+    run_to_end = S.run_to_end
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(S, "run_to_end", lambda query: (queries.append(query), run_to_end(query)))
+        totals = stream_jobs.stream_order_folder(spark, f"{scratch}/in", 1000, warehouse.database, warehouse.location)
+    assert totals.filter("order_rows = 1 and line_rows = 1 and amount = 10").count() == 60
+    assert max(tasks for query in queries for job in _stages(spark, query) for tasks in job) < 60
+    for table in ("orders", "line_items"):
+        assert len(warehouse.table(table).inputFiles()) == 1
+
+
 def test_replayed_micro_batch_adds_nothing(spark, warehouse, feed_folder, in_stream):
     S.ensure_quarantine(warehouse)
     write_feed_files(spark, feed_folder, [_doc("o1"), "not json"])
