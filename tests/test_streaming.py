@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from compare import differences, duckdb_rows
 from salesyard.operators.feed_rows import feed_line_items, feed_orders
 from salesyard.plans import jobs, reference_sql
-from salesyard.plans.pipeline import BatchLoad
+from salesyard.plans.pipeline import PARTITIONING, BatchLoad
+from salesyard.schemas import LINE_ITEMS, ORDERS
 from salesyard.sources.feed import parse_documents, read_feed
 from salesyard.sources.tables import BATCH_LOAD, LOAD_ID
 from salesyard.streaming import feed_streams as S
@@ -92,6 +93,26 @@ def test_a_file_takes_one_job(spark, tiny, warehouse, scratch, start):
     assert len(_stages(spark, query)) <= 4
 
 
+@pytest.mark.parametrize("start, table", [("start_orders_stream", "orders"), ("start_line_items_stream", "line_items")])
+def test_conversion_is_compiled_once_and_logs_need_no_system_commands(spark, warehouse, feed_folder, capsys, start, table):
+    rows = spark.createDataFrame([], ORDERS if table == "orders" else LINE_ITEMS).withColumn(LOAD_ID, F.lit(""))
+    warehouse.save(rows, table, PARTITIONING[table])
+    write_feed_files(spark, feed_folder, [_doc("o1")])
+    used = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(S, "start", lambda source, *args, start=S.start, **kwargs: (used.append(source.sparkSession), start(source, *args, **kwargs))[1])
+        query = getattr(S, start)(spark, warehouse, feed_folder)
+    S.run_to_end(query)
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    # A time in the plan would make the plan of every micro-batch another one.
+    assert "ingest_file_name" in plan and "ingested_at" not in plan
+    assert used[0].conf.get(S._FILE_MANAGER) == S._LOCAL_FILE_MANAGER and spark.conf.get(S._FILE_MANAGER, None) is None
+    warehouse.refresh(table)
+    assert warehouse.table(table).filter("ingested_at > current_timestamp() - interval 1 hour").count() == 1
+
+
 def test_many_small_files_are_listed_in_few_tasks_and_stored_in_few_files(spark, scratch, warehouse):
     for i in range(60):
         _write_json(f"{scratch}/in", f"{i}.json", _doc(f"o{i}"))
