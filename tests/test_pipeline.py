@@ -27,6 +27,17 @@ def test_build_star_schema_laws_and_rerun(spark, tiny, warehouse):
     assert len(parts) == len(months)
 
 
+def test_extracts_do_not_hold_the_landing_table_in_memory(spark, tiny, warehouse, monkeypatch):
+    load = BatchLoad(spark, warehouse)
+    load.ingest(jobs.all_export_lines(spark, tiny))
+    held = []
+    save = warehouse.save
+    monkeypatch.setattr(warehouse, "save", lambda *args: (held.append(spark.catalog.isCached(warehouse.name(pipeline.LANDING))), save(*args)))
+    load.extract()
+    assert held == [False] * 3
+    assert warehouse.table("line_items").count() == load.landed().count()
+
+
 def test_catalogue_drops_unpriced_elements(spark, tiny, warehouse):
     elements = jobs.catalog_elements(spark, tiny)
     dropped = BatchLoad(spark, warehouse).load_catalog(elements)
